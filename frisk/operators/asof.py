@@ -111,3 +111,68 @@ def latest_per_key(
     payload = F.struct(F.col(ts).alias(ts), *[F.col(v).alias(v) for v in values])
     agg = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(payload, order).alias("_last"))
     return agg.select(key, F.col(f"_last.{ts}").alias(ts), *[F.col(f"_last.{v}").alias(v) for v in values])
+
+
+def asof_join_many(
+    left: DataFrame,
+    left_key: str,
+    left_ts: str,
+    views: Sequence[tuple[str, DataFrame, str, str, str, Sequence[str]]],
+    bucket=day_bucket,
+) -> DataFrame:
+    """As-of join of several views sharing one entity key, in a single union and window pass.
+
+    ``views`` holds ``(prefix, df, key, ts, tiebreak_col, values)``; output columns are ``<prefix>__<value>``.
+    Every view contributes its own struct column, and the window carries the last non-null struct of each view,
+    so an entity with many views costs one shuffle instead of one per view.
+    """
+    left_cols = left.columns
+    structs = {}
+    parts = []
+    for i, (prefix, df, key, ts, tie, values) in enumerate(views):
+        st = F.struct(F.col(ts).alias("ts"), F.col(tie).cast("string").alias("o"),
+                      *[F.col(v).alias(v) for v in values])
+        structs[i] = st
+        parts.append((i, df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+            F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.lit(0).alias("_kind"),
+            F.col(tie).cast("string").alias("_o"), st.alias(f"_f{i}"))))
+    types = {i: p.schema[f"_f{i}"].dataType for i, p in parts}
+    lrows = left.select(F.col(left_key).alias("_k"), F.col(left_ts).alias("_ts"), F.lit(1).alias("_kind"),
+                        F.lit(None).cast("string").alias("_o"), F.struct(*[F.col(c) for c in left_cols])
+                        .alias("_left"))
+    ltype = lrows.schema["_left"].dataType
+    frames = []
+    for i, p in parts:
+        cols = {f"_f{j}": F.lit(None).cast(types[j]) for j in types if j != i}
+        frames.append(p.withColumns(cols).withColumn("_left", F.lit(None).cast(ltype)))
+    keyed = lrows.where(F.col("_k").isNotNull() & F.col("_ts").isNotNull())
+    unkeyed = lrows.where(F.col("_k").isNull() | F.col("_ts").isNull())
+    keyed_u = keyed.withColumns({f"_f{j}": F.lit(None).cast(types[j]) for j in types})
+    u = frames[0]
+    for f in frames[1:]:
+        u = u.unionByName(f)
+    u = u.unionByName(keyed_u).withColumn("_b", bucket(F.col("_ts")))
+    w = Window.partitionBy("_k", "_b").orderBy("_ts", "_kind", "_o").rowsBetween(Window.unboundedPreceding, 0)
+    local = u.withColumns({f"_h{j}": F.last(f"_f{j}", ignorenulls=True).over(w) for j in types}) \
+        .where(F.col("_kind") == 1)
+
+    feat = u.where(F.col("_kind") == 0)
+    per_bucket = feat.groupBy("_k", "_b").agg(*[
+        F.max_by(f"_f{j}", F.when(F.col(f"_f{j}").isNotNull(), F.struct("_ts", "_o"))).alias(f"_f{j}")
+        for j in types])
+    left_buckets = keyed.select("_k", bucket(F.col("_ts")).alias("_b")).distinct().withColumns(
+        {f"_f{j}": F.lit(None).cast(types[j]) for j in types})
+    marks = per_bucket.withColumn("_side", F.lit(1)).unionByName(left_buckets.withColumn("_side", F.lit(0)))
+    earlier = Window.partitionBy("_k").orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, -1)
+    carry = marks.withColumns({f"_c{j}": F.last(f"_f{j}", ignorenulls=True).over(earlier) for j in types}) \
+        .where(F.col("_side") == 0).select(F.col("_k").alias("_ck"), F.col("_b").alias("_cb"),
+                                           *[f"_c{j}" for j in types])
+    joined = local.join(carry, (local["_k"] == carry["_ck"]) & (local["_b"] == carry["_cb"]), "left")
+    hits = {j: F.coalesce(F.col(f"_h{j}"), F.col(f"_c{j}")) for j in types}
+    matched = joined.select("_left", *[hits[j].alias(f"_r{j}") for j in types])
+    empty = unkeyed.select("_left", *[F.lit(None).cast(types[j]).alias(f"_r{j}") for j in types])
+    result = matched.unionByName(empty)
+    out = [F.col("_left")[c].alias(c) for c in left_cols]
+    for i, (prefix, _df, _key, _ts, _tie, values) in enumerate(views):
+        out += [F.col(f"_r{i}")[v].alias(f"{prefix}__{v}") for v in values]
+    return result.select(*out)
