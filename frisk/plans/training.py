@@ -60,12 +60,18 @@ def in_split(ts: str | Column, name: str) -> Column:
 
 
 def build_spine(checkouts: DataFrame, customers: DataFrame) -> DataFrame:
+    """One labelled row per real checkout (payment or subscription) of a customer with a known email."""
     real = checkouts.dropDuplicates(["id"]).where(F.col("mode").isin(*REAL_MODES))
-    cust = customers.where(F.col("email").isNotNull()).select(
+    return build_spine_rows(real, customers.where(F.col("email").isNotNull()))
+
+
+def build_spine_rows(checkouts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Spine columns for the given checkouts (one row per id) of existing customers, without further filters."""
+    cust = customers.select(
         F.col("id").alias("customer_id"), "email", "dunning_days", "gender", "birth_date", "birth_province",
         "birth_country", "high_end_count",
     )
-    j = real.join(cust, real["customer"] == cust["customer_id"], "inner")
+    j = checkouts.join(cust, checkouts["customer"] == cust["customer_id"], "inner")
     value = F.coalesce(F.col("subscription_value"), F.lit(0.0))
     return j.select(
         F.col("id").alias("checkout_id"), "customer_id", "email", "store_id",
