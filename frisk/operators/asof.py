@@ -25,6 +25,13 @@ def day_bucket(ts: str | Column) -> Column:
     return F.date_trunc("day", col_(ts))
 
 
+def _salted_key(key: str, cols: Sequence[str]) -> Column:
+    """The join key; left rows without a key get a distinct hash key that no right row has, so they spread over
+    partitions (no null-key hot spot) and find no match, without splitting the input into two branches."""
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in cols]).cast("string"))
+    return F.coalesce(F.col(key).cast("string"), salt).alias("_k")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -54,7 +61,7 @@ def asof_join(
     )
     left_cols = left.columns
     lrows = left.select(
-        F.col(left_key).alias("_k"),
+        _salted_key(left_key, left_cols),
         F.col(left_ts).alias("_ts"),
         F.lit(1).alias("_kind"),
         *[F.lit(None).cast(right.schema[c].dataType).alias(f"_o{i}") for i, c in enumerate(right_tiebreak)],
@@ -62,8 +69,7 @@ def asof_join(
         F.struct(*[F.col(c) for c in left_cols]).alias("_left"),
     )
     feat = feat.withColumn("_left", F.lit(None).cast(lrows.schema["_left"].dataType))
-    keyed = lrows.where(F.col("_k").isNotNull() & F.col("_ts").isNotNull())
-    unkeyed = lrows.where(F.col("_k").isNull() | F.col("_ts").isNull())
+    keyed = lrows
 
     u = feat.unionByName(keyed).withColumn("_b", bucket(F.col("_ts")))
     order = ["_ts", "_kind", *[f"_o{i}" for i in range(len(right_tiebreak))]]
@@ -89,9 +95,7 @@ def asof_join(
     if ttl_seconds:
         fresh = (F.unix_micros(F.col("_ts")) - F.unix_micros(hit["ts"])) <= F.lit(ttl_seconds * 1_000_000)
         hit = F.when(fresh, hit)
-    matched = joined.select("_left", hit.alias("_hit"))
-    empty = unkeyed.select("_left", F.lit(None).cast(feat.schema["_f"].dataType).alias("_hit"))
-    result = matched.unionByName(empty)
+    result = joined.select("_left", hit.alias("_hit"))
     return result.select(
         *[F.col("_left")[c].alias(c) for c in left_cols],
         F.col("_hit")["ts"].alias(right_ts_alias),
@@ -137,7 +141,7 @@ def asof_join_many(
             F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.lit(0).alias("_kind"),
             F.col(tie).cast("string").alias("_o"), st.alias(f"_f{i}"))))
     types = {i: p.schema[f"_f{i}"].dataType for i, p in parts}
-    lrows = left.select(F.col(left_key).alias("_k"), F.col(left_ts).alias("_ts"), F.lit(1).alias("_kind"),
+    lrows = left.select(_salted_key(left_key, left_cols), F.col(left_ts).alias("_ts"), F.lit(1).alias("_kind"),
                         F.lit(None).cast("string").alias("_o"), F.struct(*[F.col(c) for c in left_cols])
                         .alias("_left"))
     ltype = lrows.schema["_left"].dataType
@@ -145,8 +149,7 @@ def asof_join_many(
     for i, p in parts:
         cols = {f"_f{j}": F.lit(None).cast(types[j]) for j in types if j != i}
         frames.append(p.withColumns(cols).withColumn("_left", F.lit(None).cast(ltype)))
-    keyed = lrows.where(F.col("_k").isNotNull() & F.col("_ts").isNotNull())
-    unkeyed = lrows.where(F.col("_k").isNull() | F.col("_ts").isNull())
+    keyed = lrows
     keyed_u = keyed.withColumns({f"_f{j}": F.lit(None).cast(types[j]) for j in types})
     u = frames[0]
     for f in frames[1:]:
@@ -169,9 +172,7 @@ def asof_join_many(
                                            *[f"_c{j}" for j in types])
     joined = local.join(carry, (local["_k"] == carry["_ck"]) & (local["_b"] == carry["_cb"]), "left")
     hits = {j: F.coalesce(F.col(f"_h{j}"), F.col(f"_c{j}")) for j in types}
-    matched = joined.select("_left", *[hits[j].alias(f"_r{j}") for j in types])
-    empty = unkeyed.select("_left", *[F.lit(None).cast(types[j]).alias(f"_r{j}") for j in types])
-    result = matched.unionByName(empty)
+    result = joined.select("_left", *[hits[j].alias(f"_r{j}") for j in types])
     out = [F.col("_left")[c].alias(c) for c in left_cols]
     for i, (prefix, _df, _key, _ts, _tie, values) in enumerate(views):
         out += [F.col(f"_r{i}")[v].alias(f"{prefix}__{v}") for v in values]

@@ -30,6 +30,7 @@ from frisk.plans import geo
 from frisk.plans import rules as ru
 from frisk.plans import training as tr
 from frisk.plans.store import _exists, _run_root, feature_tables
+from frisk.session import cut_lineage
 from frisk.sources.tables import read_table
 
 ID_COLUMNS = ("checkout_id", "customer_id", "email", "store_id", "event_timestamp", "label", "split",
@@ -85,12 +86,14 @@ def attach_features(rows: DataFrame, tables: dict[str, DataFrame], views: dict[s
         ("geo", geo_rows, "email", "created", "checkout_id",
          [c for c in geo_rows.columns if c.startswith(("province_", "postal_", "checkout_", "is_"))]),
     ])
+    out = cut_lineage(out)
     out = asof_join_many(out, "customer_id", "event_timestamp", [
         ("customer", views["customer_profile"], "customer_id", "created", "customer_id",
          ["n_emails_per_fiscal_code", "is_address_mismatch"]),
         ("customer", views["base_customers"], "customer_id", "created", "customer_id",
          [*MATCH_SCORE_COLUMNS, "high_end_count", "high_end_rate"]),
     ])
+    out = cut_lineage(out)
     out = asof_join_many(out, "store_id", "event_timestamp", [
         ("store", views["store_stats"], "store_id", "created", "checkout_id",
          ["store_success_rate", "store_avg_value"]),
@@ -468,16 +471,16 @@ def decision_rows(spark: SparkSession, data_dir: str, checkouts: DataFrame | Non
     tables = load_tables(spark, data_dir)
     all_checkouts = tables["checkouts"]
     decided = all_checkouts if checkouts is None else checkouts
+    views = feature_tables(spark, data_dir)
     known = ru.known_checkouts(decided, tables["customers"])
     rules = ru.cascade(known, tables["blacklist"], tables["charges"], tables["customers"],
-                       fe.running_charge_stats(tables["charges"]),
-                       fe.running_payment_intent_stats(tables["payment_intents"], tables["customers"]))
+                       views["charge_stats"], views["payment_intent_stats"])
     segs = ru.segments(history if history is not None else all_checkouts)
     segs = segs.select(F.col("checkout_id").alias("_sid"), "segment")
-    base = rules.join(segs, rules["checkout_id"] == segs["_sid"]).drop("_sid")
+    base = cut_lineage(rules.join(segs, rules["checkout_id"] == segs["_sid"]).drop("_sid"))
     unblocked = base.where(F.col("rule").isNull()).select(F.col("checkout_id").alias("id"))
     k = decided.dropDuplicates(["id"]).join(unblocked, "id", "left_semi")
-    feats = attach_features(tr.build_spine_rows(k, tables["customers"]), tables, feature_tables(spark, data_dir))
+    feats = attach_features(tr.build_spine_rows(k, tables["customers"]), tables, views)
     model = trained_model(spark, data_dir, "production")
     scored = score_with(model, feats).select(F.col("checkout_id").alias("_scid"), "score")
     out = base.join(scored, base["checkout_id"] == scored["_scid"], "left")

@@ -57,6 +57,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written data.
+
+    Long pipelines of joins are cut this way: the plan of what follows stays small, and a lost executor only
+    recomputes from the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a local-mode folder can be handed to Python file APIs."""
     if path.startswith("file:"):
