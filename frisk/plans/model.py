@@ -30,7 +30,7 @@ from frisk.plans import geo
 from frisk.plans import rules as ru
 from frisk.plans import training as tr
 from frisk.plans.store import _exists, _run_root, feature_tables
-from frisk.session import cut_lineage
+from frisk.session import cut_lineage, tune_planner
 from frisk.sources.tables import read_table
 
 ID_COLUMNS = ("checkout_id", "customer_id", "email", "store_id", "event_timestamp", "label", "split",
@@ -73,6 +73,7 @@ def attach_features(rows: DataFrame, tables: dict[str, DataFrame], views: dict[s
     """
     checkouts, customers, charges = tables["checkouts"], tables["customers"], tables["charges"]
     intents, addresses = tables["payment_intents"], tables["addresses"]
+    tune_planner(rows.sparkSession)
     card = tr.card_of_checkouts(checkouts, charges).withColumnRenamed("checkout_id", "_card_id")
     out = rows.join(card, rows["checkout_id"] == card["_card_id"], "left").drop("_card_id")
     geo_rows = views["geo_time_features"]

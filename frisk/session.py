@@ -18,8 +18,24 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Long join pipelines with many aliased feature columns make constraint inference explode in planning time
+    # and driver memory; the filters it would infer are not needed by these plans.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Streaming de-duplication and bucketed state live in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+PLANNER_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def tune_planner(spark: SparkSession) -> None:
+    """Apply :data:`PLANNER_CONF` to a session that was not built with :func:`build_session`, unless the user
+    set those keys explicitly."""
+    for key, value in PLANNER_CONF.items():
+        if spark.conf.get(key, None) in (None, "true") and not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
+
 
 def build_session(master: str | None = None, app_name: str = "frisk", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings; extra ``conf`` entries override them."""
