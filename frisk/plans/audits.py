@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frisk.functions.columns import MATCH_SCORE_COLUMNS, fraud_label, rescale_match_score, weekday_mon0
+from frisk.operators.ranking import global_row_number
 from frisk.sources.tables import SOURCE_TABLES, read_table, read_unique
 
 FK_CHECKS = (
@@ -117,10 +118,9 @@ def ranked_value_counts(df: DataFrame, column: str) -> DataFrame:
     """
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("_total"))
-    w = Window.orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
-    return counts.crossJoin(F.broadcast(total)).select(
-        "value", _long(F.col("n")).alias("n"), (F.col("n") / F.col("_total")).alias("share"),
-        F.row_number().over(w).alias("rank"),
+    ranked = global_row_number(counts, [F.col("n").desc(), F.col("value").asc_nulls_last()])
+    return ranked.crossJoin(F.broadcast(total)).select(
+        "value", _long(F.col("n")).alias("n"), (F.col("n") / F.col("_total")).alias("share"), "rank",
     )
 
 
@@ -349,8 +349,8 @@ def email_domain_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 def many_customer_emails(customers: DataFrame) -> DataFrame:
     agg = customers.where(F.col("email").isNotNull()).groupBy("email").agg(
         F.count_distinct("id").alias("n")).where(F.col("n") >= 2)
-    w = Window.orderBy(F.col("n").desc(), F.col("email").asc())
-    return agg.select("email", _long(F.col("n")).alias("n_customers"), F.row_number().over(w).alias("rank"))
+    ranked = global_row_number(agg, [F.col("n").desc(), F.col("email").asc()])
+    return ranked.select("email", _long(F.col("n")).alias("n_customers"), "rank")
 
 
 def emails_with_many_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -1280,3 +1280,78 @@ CUSTOMER_COLUMNS = (
     *MATCH_SCORE_COLUMNS, "high_end_count", "high_end_rate",
 )
 NULL_PROFILE_SQL = null_profile_sql(list(CUSTOMER_COLUMNS))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Card testing and store risk
+
+BURST_MIN_SAME_SECOND = 3
+BURST_MIN_CARDS_PER_HOUR = 5
+
+
+def card_testing_burst_emails(charges: DataFrame, min_same_second: int = BURST_MIN_SAME_SECOND,
+                              min_cards_per_hour: int = BURST_MIN_CARDS_PER_HOUR) -> DataFrame:
+    """Emails that look like card testing: several attempts in one second or many cards within one clock hour.
+
+    Two aggregation levels (per email and second / hour, then per email), each partial-aggregated map-side, so a
+    tester with millions of attempts costs small partial rows, never one task holding its history.
+    """
+    c = charges.where(F.col("email").isNotNull())
+    per_second = c.groupBy("email", "created").agg(F.count(F.lit(1)).alias("_a"))
+    per_hour = c.where(F.col("card_fingerprint").isNotNull()).groupBy(
+        "email", F.date_trunc("hour", "created").alias("_h")).agg(F.count_distinct("card_fingerprint").alias("_c"))
+    s = per_second.groupBy(F.col("email").alias("_se")).agg(F.max("_a").alias("max_attempts_same_second"),
+                                                           F.sum("_a").alias("n_charges"))
+    h = per_hour.groupBy(F.col("email").alias("_he")).agg(F.max("_c").alias("max_cards_per_hour"))
+    cards = c.groupBy(F.col("email").alias("_ce")).agg(F.count_distinct("card_fingerprint").alias("n_cards"))
+    j = s.join(h, s["_se"] == h["_he"], "left").join(cards, s["_se"] == cards["_ce"], "left")
+    out = j.select(F.col("_se").alias("email"), _long(F.col("n_charges")).alias("n_charges"),
+                   _long(F.coalesce(F.col("n_cards"), F.lit(0))).alias("n_cards"),
+                   _long(F.col("max_attempts_same_second")).alias("max_attempts_same_second"),
+                   _long(F.coalesce(F.col("max_cards_per_hour"), F.lit(0))).alias("max_cards_per_hour"))
+    return out.where((F.col("max_attempts_same_second") >= min_same_second)
+                     | (F.col("max_cards_per_hour") >= min_cards_per_hour))
+
+
+def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return card_testing_burst_emails(read_unique(spark, data_dir, "charges"))
+
+
+def store_fraud(checkouts: DataFrame, customers: DataFrame, min_checkouts: int = 10,
+                min_rate: float = 0.15) -> DataFrame:
+    """Stores (exact id) with at least ``min_checkouts`` checkouts whose customers' fraud share exceeds
+    ``min_rate``; unknown customers count as not fraud."""
+    labels = customers.select(F.col("id").alias("_cid"), fraud_label().alias("_y"))
+    k = checkouts.where(F.col("store_id").isNotNull())
+    j = k.join(labels, k["customer"] == labels["_cid"], "left")
+    agg = j.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("_y", F.lit(0))).alias("f"))
+    out = agg.select("store_id", _long(F.col("n")).alias("n_checkouts"), _long(F.col("f")).alias("n_fraud"),
+                     (F.col("f") / F.col("n")).alias("fraud_rate"))
+    return out.where((F.col("n_checkouts") >= min_checkouts) & (F.col("fraud_rate") > min_rate))
+
+
+def store_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_fraud(read_unique(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"))
+
+
+CARD_TESTING_BURSTS_SQL = f"""
+WITH c AS (SELECT * FROM {_UQ_CHARGES} WHERE email IS NOT NULL),
+s AS (SELECT email, max(a) AS mx, sum(a) AS n FROM (SELECT email, created, count(*) AS a FROM c GROUP BY ALL)
+      GROUP BY email),
+h AS (SELECT email, max(k) AS mh FROM (SELECT email, date_trunc('hour', created) AS hr,
+      count(DISTINCT card_fingerprint) AS k FROM c WHERE card_fingerprint IS NOT NULL GROUP BY ALL) GROUP BY email),
+d AS (SELECT email, count(DISTINCT card_fingerprint) AS nc FROM c GROUP BY email)
+SELECT s.email, CAST(s.n AS BIGINT) AS n_charges, CAST(coalesce(d.nc, 0) AS BIGINT) AS n_cards,
+       CAST(s.mx AS BIGINT) AS max_attempts_same_second, CAST(coalesce(h.mh, 0) AS BIGINT) AS max_cards_per_hour
+FROM s LEFT JOIN h ON s.email = h.email LEFT JOIN d ON s.email = d.email
+WHERE s.mx >= 3 OR coalesce(h.mh, 0) >= 5
+"""
+
+STORE_FRAUD_RATES_SQL = f"""
+SELECT k.store_id, CAST(count(*) AS BIGINT) AS n_checkouts,
+       CAST(sum(CASE WHEN c.dunning_days > 15 THEN 1 ELSE 0 END) AS BIGINT) AS n_fraud,
+       sum(CASE WHEN c.dunning_days > 15 THEN 1 ELSE 0 END) / count(*) AS fraud_rate
+FROM {_UQ_CHECKOUTS} k LEFT JOIN customers c ON k.customer = c.id
+WHERE k.store_id IS NOT NULL GROUP BY k.store_id
+HAVING count(*) >= 10 AND sum(CASE WHEN c.dunning_days > 15 THEN 1 ELSE 0 END) / count(*) > 0.15
+"""

@@ -45,6 +45,8 @@ CASES = [
     (au.column_summary, au.COLUMN_SUMMARY_SQL),
     (au.fraud_rate_by_group, au.FRAUD_RATE_BY_GROUP_SQL),
     (au.customer_outcomes, au.CUSTOMER_OUTCOMES_SQL),
+    (au.card_testing_bursts, au.CARD_TESTING_BURSTS_SQL),
+    (au.store_fraud_rates, au.STORE_FRAUD_RATES_SQL),
 ]
 
 
