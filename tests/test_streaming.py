@@ -42,10 +42,10 @@ def test_charge_stats_stream_resumes_and_repairs_late_rows(spark):
     # Stop, then more files arrive: the rest of the table is re-delivered (copies) plus the late row.
     _stage(spark, charges.limit(50).unionByName(late), land, 2, 1)
     paths = jobs.stream_charge_stats(spark, land + "/arrivals-*", out, n_buckets=8)
-    got = spark.read.parquet(paths["features"]).drop("_bucket")
+    got = jobs.current_charge_stats(paths["features"], spark)
     expected = fe.running_charge_stats(charges.unionByName(late))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
-    snap = spark.read.parquet(paths["snapshot"]).drop("_bucket")
+    snap = jobs.current_snapshot(paths["snapshot"], spark)
     exp_snap = fe.latest_charge_stats(expected, None, None)
     assert _rows(snap.select(*exp_snap.columns)) == _rows(exp_snap)
 
