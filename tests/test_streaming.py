@@ -80,7 +80,7 @@ def test_velocity_stream_equals_batch_and_logs_late_rows(spark):
     _stage(spark, late, land, 2, 1)
     paths = jobs.stream_checkout_velocity(spark, land + "/arrivals-*", customers, os.path.join(work, "out"),
                                           n_buckets=8)
-    got = spark.read.parquet(paths["features"]).drop("_bucket")
+    got = jobs.current_rows(spark.read.parquet(paths["features"]), "checkout_id")
     base, _ = fe.clean_base_checkouts(checkouts.unionByName(late), customers)
     expected = fe.lookback_checkout_velocity(base)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
