@@ -68,3 +68,47 @@ def running_totals(
     drop = [b, *value_cols, *[f"_l_{n}" for n in values], *[f"_o_{n}" for n in values], "_o_slice"]
     drop += [f"_o_key_{i}" for i in range(len(keys))]
     return out.drop(*drop)
+
+
+def counts_at(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    ts: str,
+    values: Mapping[str, Column],
+    inclusive: bool = True,
+    probe_id: str = "id",
+    event_id: str = "id",
+    bucket=hour_bucket,
+) -> DataFrame:
+    """For every probe row, sums of ``values`` over the events of its key up to its time.
+
+    ``inclusive`` counts events at the probe's own instant; otherwise only strictly earlier events count.  Probes
+    and events are unioned per key and ordered by time, with events placed before (inclusive) or after (strict)
+    probes of the same instant; one two-level running total (see :func:`running_totals`) then reads the sums at
+    the probe rows.  Repeated event deliveries (same ``event_id``) count once.  Probe columns are kept; probes with
+    a null key get nulls.
+    """
+    event_kind, probe_kind = (0, 1) if inclusive else (1, 0)
+    probe_cols = probes.columns
+    ev = events.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(ts).alias("_ts"), F.lit(event_kind).alias("_kind"),
+        F.concat(F.lit("e:"), F.col(event_id).cast("string")).alias("_rid"),
+        *[v.cast("long").alias(f"_x_{n}") for n, v in values.items()],
+        F.lit(None).cast(probes.select(F.struct(*probe_cols)).schema[0].dataType).alias("_probe"),
+    )
+    pr = probes.select(
+        F.col(key).alias("_key"), F.col(ts).alias("_ts"), F.lit(probe_kind).alias("_kind"),
+        F.concat(F.lit("p:"), F.col(probe_id).cast("string")).alias("_rid"),
+        *[F.lit(0).cast("long").alias(f"_x_{n}") for n in values],
+        F.struct(*probe_cols).alias("_probe"),
+    )
+    keyed = pr.where(F.col("_key").isNotNull())
+    rows = ev.unionByName(keyed)
+    out = running_totals(rows, ["_key"], ["_ts", "_kind", "_rid"], {n: F.col(f"_x_{n}") for n in values},
+                         bucket=bucket(F.col("_ts")), drop_copies_of="_rid")
+    found = out.where(F.col("_kind") == probe_kind).select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
+                                                            *values)
+    missing = pr.where(F.col("_key").isNull()).select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
+                                                       *[F.lit(None).cast("long").alias(n) for n in values])
+    return found.unionByName(missing)

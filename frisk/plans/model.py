@@ -475,7 +475,7 @@ def decision_rows(spark: SparkSession, data_dir: str, checkouts: DataFrame | Non
     views = feature_tables(spark, data_dir)
     known = ru.known_checkouts(decided, tables["customers"])
     rules = ru.cascade(known, tables["blacklist"], tables["charges"], tables["customers"],
-                       views["charge_stats"], views["payment_intent_stats"])
+                       tables["payment_intents"])
     segs = ru.segments(history if history is not None else all_checkouts)
     segs = segs.select(F.col("checkout_id").alias("_sid"), "segment")
     base = cut_lineage(rules.join(segs, rules["checkout_id"] == segs["_sid"]).drop("_sid"))

@@ -84,13 +84,10 @@ def test_cascade_first_rule_wins(spark):
         ("ch1", "blocked@x.test", _d(2024, 5, 1), "highest", "u1", "failed"),
         ("ch2", "other@x.test", _d(2024, 6, 1), "highest", "u2", "failed"),
     ], "id string, email string, created timestamp, outcome_risk_level string, customer string, status string")
-    stats_schema = "email string, created timestamp, charge_id string, n_charges long, failure_rate double"
-    charge_stats = spark.createDataFrame([], stats_schema)
-    intent_stats = spark.createDataFrame([], "email string, created timestamp, payment_intent_id string, "
-                                             "n_payment_intents long, failure_rate double")
+    intents = spark.createDataFrame([], "id string, customer string, created timestamp, status string")
     known = ru.known_checkouts(checkouts, customers)
     out = {r["checkout_id"]: r["rule"] for r in
-           ru.cascade(known, blacklist, charges, customers, charge_stats, intent_stats).collect()}
+           ru.cascade(known, blacklist, charges, customers, intents).collect()}
     # k1: blacklisted and highest risk -> blacklist first.  k2: its highest-risk charge is at the same instant
     # (not strictly before); FC1 was registered only with blocked@x.test before it (u2 registers later), so its
     # own email is not among the known ones -> fiscal duplicate.  k3: clean.
