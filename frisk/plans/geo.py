@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from frisk.functions.columns import MICROS_PER_DAY, fraud_label, is_night, weekday_mon0
 from frisk.operators.lookback import Lookback, positional_lookback
+from frisk.session import cut_lineage
 from frisk.sources.tables import read_table
 
 PROVINCE_WINDOWS = (5, 10, 30, 60)
@@ -110,7 +111,8 @@ def _lookback_counts(rows: DataFrame, key: str, tiebreak: list[str], windows, pr
 
 
 def geo_time_table(checkouts: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
-    rows = _with_row_id(geo_rows(checkouts, customers, addresses))
+    # The joined rows feed three passes (national, province, postal): write them once instead of re-joining.
+    rows = cut_lineage(_with_row_id(geo_rows(checkouts, customers, addresses)))
     nat = national_prior(rows)
     p = _lookback_counts(rows, "province", ["checkout_id", "postal", "_row"], PROVINCE_WINDOWS, "province")
     pp = _lookback_counts(p, "postal", ["checkout_id", "province", "_row"], POSTAL_WINDOWS, "postal")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from frisk.functions.columns import MATCH_SCORE_COLUMNS, fraud_label, rescale_match_score
-from frisk.operators.asof import asof_join_many
+from frisk.operators.asof import asof_join, asof_join_many
 from frisk.operators.metrics import average_precision, best_grid_threshold, roc_auc
 from frisk.plans import features as fe
 from frisk.plans import geo
@@ -425,14 +425,16 @@ def shadow_canary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_segment_rows(spine: DataFrame, charges: DataFrame) -> DataFrame:
-    """Spine rows with the as-of risk score of the email and NEW/RETURNING by the as-of charge count."""
-    stats = fe.running_charge_stats(charges)
-    s = ru.asof_risk_score(spine.select("checkout_id", "email", "event_timestamp", "label"), charges, "email",
-                           "event_timestamp")
-    s = ru.asof_join(s, stats, "email", "event_timestamp", "email", "created", ["charge_id"], ["n_charges"],
-                     right_ts_alias="_stats_created").drop("_stats_created")
-    seg = F.when(F.coalesce(F.col("n_charges"), F.lit(0)) == 0, F.lit("NEW_CUSTOMER")).otherwise(F.lit("RETURNING"))
-    return s.withColumn("segment", seg)
+    """Spine rows with the as-of risk score of the email and NEW/RETURNING by the as-of charge count.
+
+    The as-of charge count is positive exactly when the email has a charge at or before the checkout, i.e. when
+    the as-of charge row exists, so one as-of join gives both the score and the segment.
+    """
+    rows = charges.where(F.col("email").isNotNull()).select("email", "created", "id", "outcome_risk_score")
+    s = asof_join(spine.select("checkout_id", "email", "event_timestamp", "label"), rows, "email",
+                  "event_timestamp", "email", "created", ["id"], ["outcome_risk_score"], right_ts_alias="_seen")
+    seg = F.when(F.col("_seen").isNull(), F.lit("NEW_CUSTOMER")).otherwise(F.lit("RETURNING"))
+    return s.withColumn("segment", seg).drop("_seen")
 
 
 def threshold_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

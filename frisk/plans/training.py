@@ -27,6 +27,7 @@ from frisk.functions.columns import (
 from frisk.operators.asof import asof_join
 from frisk.operators.running import hour_bucket, running_totals
 from frisk.plans import features as fe
+from frisk.session import cut_lineage
 from frisk.sources.tables import read_table
 
 REAL_MODES = ("payment", "subscription")
@@ -241,8 +242,10 @@ INDICATORS = ("charge_features__missing", "pi_features__missing", "address_featu
 def kept_indicators(flags: DataFrame, threshold: float = MISSING_SHARE_THRESHOLD) -> DataFrame:
     """Long form (checkout_id, indicator, value) of the indicators whose share of 1s is at least ``threshold``.
 
-    The shares are one global aggregate row, joined back with a broadcast of that single row.
+    The shares are one global aggregate row, joined back with a broadcast of that single row.  The flags are
+    written once, since both the shares and the rows read them.
     """
+    flags = cut_lineage(flags)
     shares = flags.agg(*[F.avg(c).alias(c) for c in INDICATORS])
     long_shares = shares.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("_ind"), F.col(c).alias("_share")) for c in INDICATORS
