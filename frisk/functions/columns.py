@@ -139,3 +139,16 @@ def valid_text(c: str | Column) -> Column:
     """True for text that is neither null, '' nor the literal 'nan' after trimming."""
     t = F.trim(col_(c))
     return t.isNotNull() & (t != "") & (F.lower(t) != "nan")
+
+
+def parse_utc(text: str | Column) -> Column:
+    """Timestamp text, with or without an offset such as '+00:00', as a UTC instant (null when unparseable)."""
+    t = F.trim(col_(text))
+    return F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ssXXX")),
+                      F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
+                      F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+
+
+def coerce_numeric(c: str | Column, default: float = 0.0) -> Column:
+    """Text or number as double; unparseable or null becomes ``default``."""
+    return F.coalesce(col_(c).try_cast("double"), F.lit(default))
