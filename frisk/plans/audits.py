@@ -885,7 +885,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect); the tests compare both.
 
 _UQ_CHECKOUTS = "(SELECT DISTINCT ON (id) * FROM checkouts)"
 _UQ_CHARGES = "(SELECT DISTINCT ON (id) * FROM charges)"
@@ -1268,7 +1268,7 @@ FROM u JOIN r ON u.measure = r.measure GROUP BY u.measure, u.label
 
 
 def null_profile_sql(columns: list[str]) -> str:
-    """Reference SQL of :func:`null_profile` for the given customer columns."""
+    """SQL statement of :func:`null_profile` for the given customer columns."""
     parts = [f"""SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE "{c}" IS NULL) AS BIGINT) AS n_null,
        100.0 * count(*) FILTER (WHERE "{c}" IS NULL) / count(*) AS null_pct FROM customers""" for c in columns]
     return "\nUNION ALL\n".join(parts)

@@ -360,7 +360,7 @@ def offline_online_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the views above return; the tests compare both.
+# The same results stated in SQL (DuckDB dialect); the tests compare both.
 
 UNIQUE_CHARGES_SQL = "(SELECT DISTINCT ON (id) * FROM charges)"
 UNIQUE_CHECKOUTS_SQL = "(SELECT DISTINCT ON (id) * FROM checkouts)"

@@ -378,7 +378,7 @@ def prior_intent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB dialect); the tests compare both.
 
 SPINE_SQL = """
 SELECT k.id AS checkout_id, c.id AS customer_id, c.email, k.store_id, k.created AS event_timestamp,

@@ -1,4 +1,4 @@
-"""Audit queries against their reference SQL on the sf0.01 tables."""
+"""Audit queries against the SQL that states their results on the sf0.01 tables."""
 
 import pytest
 
@@ -51,5 +51,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, query, sql):
+def test_matches_sql_statement(spark, duck, query, sql):
     assert_same(query(spark, sf_dir("0.01")), duck, sql)
