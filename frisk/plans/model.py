@@ -29,7 +29,7 @@ from frisk.plans import features as fe
 from frisk.plans import geo
 from frisk.plans import rules as ru
 from frisk.plans import training as tr
-from frisk.plans.store import _exists, _run_root, feature_tables
+from frisk.plans.store import _mark_success, _run_root, cached_path, feature_tables
 from frisk.session import cut_lineage, tune_planner
 from frisk.sources.tables import read_table
 
@@ -137,9 +137,9 @@ def materialised_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     Writing cuts the long lineage of the as-of joins: later jobs (selection, training, scoring) start from files,
     and a lost executor never forces the whole feature pipeline to be recomputed.
     """
-    path = f"{_run_root(spark, data_dir)}/training_set"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        build_training_set(spark, data_dir).write.mode("overwrite").parquet(path)
+    path, complete = cached_path(spark, f"{_run_root(spark, data_dir)}/training_set")
+    if not complete:
+        build_training_set(spark, data_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -288,18 +288,25 @@ def select_from(spark: SparkSession, df: DataFrame, features: list[str]) -> Data
 
 def selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selection on the training split, cached under the shared folder with the stored feature list."""
+    return spark.read.parquet(_selection_paths(spark, data_dir)[0])
+
+
+def _selection_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """(selection table, stored feature list), computed on the training split on first use."""
     root = _run_root(spark, data_dir)
-    path = f"{root}/selection"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    path, complete = cached_path(spark, f"{root}/selection")
+    listing = f"{path}/selected_features"
+    if not complete:
         ts = materialised_training_set(spark, data_dir)
         train = ts.where(F.col("split") == "train")
         table = select_from(spark, train, numeric_features(ts))
-        table.write.mode("overwrite").parquet(path)
         chosen = [r["feature"] for r in table.where("selected").orderBy("mi_rank").collect()]
         spark.createDataFrame([(json.dumps(chosen), len(features_of(table)), len(chosen))],
                               "features string, n_candidates int, n_selected int") \
-            .write.mode("overwrite").json(f"{root}/selected_features")
-    return spark.read.parquet(path)
+            .write.mode("errorifexists").json(listing)
+        table.write.mode("errorifexists").parquet(f"{path}/table")
+        _mark_success(spark, path)
+    return f"{path}/table", listing
 
 
 def features_of(table: DataFrame) -> list[str]:
@@ -323,8 +330,7 @@ def correlation_prune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selected_features(spark: SparkSession, data_dir: str) -> list[str]:
-    selection(spark, data_dir)
-    row = spark.read.json(f"{_run_root(spark, data_dir)}/selected_features").first()
+    row = spark.read.json(_selection_paths(spark, data_dir)[1]).first()
     chosen = json.loads(row["features"]) if row else []
     return chosen or list(BASELINE_FEATURES)
 
@@ -365,11 +371,12 @@ def profiles(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
 
 def trained_model(spark: SparkSession, data_dir: str, profile: str) -> PipelineModel:
     """The saved model of a profile, trained and saved on first use."""
-    path = f"{_run_root(spark, data_dir)}/model_{profile}"
-    if not _exists(spark, f"{path}/metadata/_SUCCESS"):
+    path, complete = cached_path(spark, f"{_run_root(spark, data_dir)}/model_{profile}")
+    if not complete:
         ts = materialised_training_set(spark, data_dir)
         model = fit_model(ts, profiles(spark, data_dir)[profile])
-        model.write().overwrite().save(path)
+        model.write().save(path)
+        _mark_success(spark, path)
     return PipelineModel.load(path)
 
 
@@ -461,7 +468,7 @@ def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_recommended_thresholds(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     tune_thresholds(spark, data_dir).select("segment", "recommended_threshold").coalesce(1) \
-        .write.mode("overwrite").json(out_dir)
+        .write.mode("errorifexists").json(out_dir)
 
 
 def decision_rows(spark: SparkSession, data_dir: str, checkouts: DataFrame | None = None,

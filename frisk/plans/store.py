@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frisk.plans import features as fe
 from frisk.plans import geo
-from frisk.session import shared_dir
-from frisk.sources.tables import read_table
+from frisk.session import new_work_dir, shared_dir
+from frisk.sources.tables import read_table, table_path
 
 # Feature tables and the entity key each is sorted by within its files.
 FEATURE_KEYS = {
@@ -32,10 +33,28 @@ BASE_TABLES = ("base_charges", "base_checkouts", "base_payment_intents", "base_c
                "base_stores")
 
 
+# Bumped whenever the layout or the content of the derived tables changes, so older copies are never read.
+CACHE_LAYOUT = "3"
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> str:
+    """Path, total size and modification time of every source table: derived tables are reused only for the
+    very same inputs (file metadata only, no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [data_dir.rstrip("/")]
+    for name in ("charges", "checkouts", "customers", "payment_intents", "addresses", "stores", "blacklist"):
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            parts.append(f"{name}:{fs.getContentSummary(p).getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return "|".join(parts)
+
+
 def _run_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder under the shared folder for everything derived from one input folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/frisk-runs/{digest}"
+    """Folder under the shared folder for everything derived from one set of input tables."""
+    digest = hashlib.sha1(_input_signature(spark, data_dir).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark).rstrip('/')}/frisk-runs/layout-{CACHE_LAYOUT}/{digest}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +63,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _mark_success(spark: SparkSession, path: str) -> None:
+    """Create the ``_SUCCESS`` marker of a folder written in several steps, once all of them are done."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False).close()
+
+
 def _builders(spark: SparkSession, data_dir: str) -> dict[str, tuple]:
     """name -> (DataFrame, observations of dropped rows) in dependency order."""
     t = {n: read_table(spark, data_dir, n) for n in ("charges", "checkouts", "customers", "payment_intents",
@@ -70,15 +96,27 @@ def _builders(spark: SparkSession, data_dir: str) -> dict[str, tuple]:
 
 
 def write_table(df: DataFrame, path: str, key: str | None = None) -> None:
-    """Write one table as Parquet, rows sorted by (key, created) inside each file for fast key lookups."""
+    """Write one table as Parquet into a new folder (an existing folder is an error, never replaced), rows sorted
+    by (key, created) inside each file for fast key lookups."""
     if key is not None and "created" in df.columns:
         df = df.sortWithinPartitions(key, "created")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+
+
+def cached_path(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where a reusable derived table lives: ``(path, True)`` when a complete copy exists there; otherwise a folder
+    to write to -- ``path`` itself if free, or a fresh sibling when an incomplete copy is in the way (nothing is
+    ever deleted)."""
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return path, True
+    if not _exists(spark, path):
+        return path, False
+    return f"{path}-{uuid.uuid4().hex[:12]}", False
 
 
 def build_all_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every base and feature job in dependency order and write each table; one report row per table."""
-    root = (out_dir or f"{_run_root(spark, data_dir)}/features").rstrip("/")
+    root = (out_dir or new_work_dir(spark, "features")).rstrip("/")
     report = []
     for name, (df, observations) in _builders(spark, data_dir).items():
         start = time.time()
@@ -100,8 +138,8 @@ def feature_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     builders = None
     out = {}
     for name in (*FEATURE_KEYS, "base_customers", "base_addresses"):
-        path = f"{root}/{name}"
-        if not _exists(spark, f"{path}/_SUCCESS"):
+        path, complete = cached_path(spark, f"{root}/{name}")
+        if not complete:
             builders = builders or _builders(spark, data_dir)
             write_table(builders[name][0], path, FEATURE_KEYS.get(name))
         out[name] = spark.read.parquet(path)

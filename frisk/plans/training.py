@@ -190,7 +190,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_splits(rows: DataFrame, out_dir: str, run_id: str, ts: str = "event_timestamp") -> str:
     """Write train/validation/test under ``out_dir/run_id=<run_id>/split=<name>``; returns the run folder."""
     path = f"{out_dir.rstrip('/')}/run_id={run_id}"
-    rows.withColumn("split", split_of(ts)).where(F.col("split").isNotNull()).write.mode("overwrite") \
+    rows.withColumn("split", split_of(ts)).where(F.col("split").isNotNull()).write.mode("errorifexists") \
         .partitionBy("split").parquet(path)
     return path
 

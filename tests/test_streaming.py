@@ -93,7 +93,8 @@ def test_daily_stream_counts_every_row_once(spark):
     land = os.path.join(work, "landing")
     _stage(spark, charges, land, 0, 3)
     path = jobs.stream_daily_charges(spark, land + "/arrivals-*", os.path.join(work, "out"))
-    got = spark.read.parquet(path).select(F.col("day").cast("date"), "n_charges", "n_failed", "n_emails")
+    got = jobs.current_rows(spark.read.parquet(path), "day").select(F.col("day").cast("date"), "n_charges",
+                                                                     "n_failed", "n_emails")
     u = charges.dropDuplicates(["id"])
     expected = u.groupBy(F.to_date("created").alias("day")).agg(
         F.count(F.lit(1)).alias("n_charges"), F.count_if(F.col("status") == "failed").alias("n_failed"),
