@@ -334,6 +334,28 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_charge_stats(charge_stats(spark, data_dir))
 
 
+def write_snapshot_version(snapshot: DataFrame, out_dir: str) -> str:
+    """Write a snapshot as a new version folder ``out_dir/version=<utc timestamp>``; the newest version replaces
+    the previous ones for readers (:func:`read_current_snapshot`), and no older version is deleted."""
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    path = f"{out_dir.rstrip('/')}/version={version}"
+    snapshot.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_current_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete snapshot version under ``out_dir`` (versions sort by their timestamp)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(st.getPath().getName() for st in fs.listStatus(root)
+                      if st.getPath().getName().startswith("version=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    if not versions:
+        raise FileNotFoundError(f"no snapshot version under {out_dir}")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{versions[-1]}")
+
+
 FAR_FUTURE = datetime(9999, 12, 31, tzinfo=timezone.utc)
 
 

@@ -79,3 +79,16 @@ def test_canary_share_and_stability(spark, trained):
     assert abs(share - 0.30) <= 0.02
     again = mo.shadow_canary_scores(spark, sf_dir("0.01")).select("checkout_id", "canary")
     assert s.select("checkout_id", "canary").exceptAll(again).count() == 0
+
+
+def test_approx_cards_exact_when_small_and_within_five_percent(spark):
+    from frisk.plans import audits as au
+
+    d = sf_dir("0.01")
+    approx = au.approx_distinct_cards(spark, d)
+    ch = spark.read.parquet(f"{d}/charges.parquet").where("email is not null and card_fingerprint is not null")
+    exact = ch.groupBy("email").agg(F.count_distinct("card_fingerprint").alias("exact"))
+    j = approx.join(exact, "email", "full_outer")
+    bad = j.where("approx_cards is null or exact is null or (exact <= 10 and approx_cards != exact) "
+                  "or abs(approx_cards - exact) > 0.05 * exact")
+    assert bad.count() == 0

@@ -158,3 +158,14 @@ def test_best_grid_threshold_prefers_smallest_on_ties(spark):
     step = 0.94 / 199
     first_above = min(j for j in range(GRID_N) if 0.01 + j * step > 0.2)
     assert row["best_threshold"] == pytest.approx(0.01 + first_above * step)
+
+
+def test_snapshot_versions_replace_for_readers(spark):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="frisk-snap-")
+    first = spark.createDataFrame([("a@x.test", 1)], "email string, n long")
+    second = spark.createDataFrame([("a@x.test", 2)], "email string, n long")
+    fe.write_snapshot_version(first, out)
+    fe.write_snapshot_version(second, out)
+    assert [r["n"] for r in fe.read_current_snapshot(spark, out).collect()] == [2]
