@@ -76,7 +76,7 @@ def test_decisions_cover_known_checkouts_and_skip_scoring_blocked(spark, trained
 def test_canary_share_and_stability(spark, trained):
     s = mo.shadow_canary_scores(spark, sf_dir("0.01"))
     share = s.agg(F.avg(F.col("canary").cast("double"))).first()[0]
-    assert abs(share - 0.30) <= 0.02
+    assert abs(share - 0.30) <= 0.01
     again = mo.shadow_canary_scores(spark, sf_dir("0.01")).select("checkout_id", "canary")
     assert s.select("checkout_id", "canary").exceptAll(again).count() == 0
 
