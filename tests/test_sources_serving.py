@@ -54,3 +54,13 @@ def test_missing_by_prefix_and_merge(spark):
                                                          fallbacks={"pi__a": "v"}).collect()}
     assert merged["k1"]["charge__a"] == 9.0 and merged["k1"]["pi__a"] == 1.0
     assert merged["k2"]["pi__a"] == 4.0
+
+
+def test_project_service_routes_names(spark):
+    from frisk.plans.serving import project_service
+
+    df = spark.createDataFrame([("k", 1.0, 2.0, 3.0)], "checkout_id string, charge__n double, pi__n double, "
+                                                         "velocity__max double")
+    out, unknown = project_service(df, ["charge__n", "max", "n", "charge__n", "nope"])
+    assert out.columns == ["checkout_id", "charge__n", "velocity__max"]
+    assert unknown == ["n", "nope"]
