@@ -24,3 +24,28 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
         .alias("_offset"))
     out = local.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int")).drop("_part", "_rn", "_offset")
+
+
+def cumulative_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], values: dict[str, Column],
+                    inclusive: bool = True) -> DataFrame:
+    """Add running sums of ``values`` per ``group`` in ``order`` (inclusive of the row, or of earlier rows only).
+
+    Rows are range-partitioned on (group, order), summed inside each range partition, and shifted by the totals
+    of the group's earlier partitions (a table of one row per group and partition).  A group with billions of
+    rows is therefore spread over many tasks instead of one window partition.
+    """
+    group = list(group)
+    ranged = df.repartitionByRange(*[F.col(g) for g in group], *order).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.withColumns({f"_v_{n}": v for n, v in values.items()})
+    end = Window.currentRow if inclusive else -1
+    w = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = ranged.withColumns({f"_l_{n}": F.coalesce(F.sum(f"_v_{n}").over(w), F.lit(0)) for n in values})
+    totals = ranged.groupBy("_part", *group).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.col(g).alias(f"_og_{g}") for g in group],
+                            *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
+    cond = [local["_part"] == offsets["_part"]] + [local[g].eqNullSafe(offsets[f"_og_{g}"]) for g in group]
+    out = local.join(offsets, cond, "inner").drop(offsets["_part"])
+    out = out.withColumns({n: F.col(f"_l_{n}") + F.col(f"_o_{n}") for n in values})
+    return out.drop("_part", *[f"_v_{n}" for n in values], *[f"_l_{n}" for n in values],
+                    *[f"_o_{n}" for n in values], *[f"_og_{g}" for g in group])
