@@ -49,3 +49,28 @@ def cumulative_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     out = out.withColumns({n: F.col(f"_l_{n}") + F.col(f"_o_{n}") for n in values})
     return out.drop("_part", *[f"_v_{n}" for n in values], *[f"_l_{n}" for n in values],
                     *[f"_o_{n}" for n in values], *[f"_og_{g}" for g in group])
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics (as ``percentile``), per group.
+
+    Values are counted per (group, value), cumulative counts come from :func:`cumulative_sums`, and the two order
+    statistics around ``p * (n - 1)`` are found by an equi-join on the group with a range condition, so each task
+    holds at most one range partition of distinct values.  Returns (group, p, quantile); nulls are ignored.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    cum = cumulative_sums(counts, [group], [F.col(value)], {"_cum": F.col("_cnt")})
+    cum = cum.withColumn("_first", F.col("_cum") - F.col("_cnt"))
+    totals = counts.groupBy(F.col(group).alias("_g")).agg(F.sum("_cnt").alias("_n"))
+    want = totals.select("_g", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"), "_n")
+    want = want.withColumn("_pos", F.col("p") * (F.col("_n") - 1))
+    want = want.select("_g", "p", "_pos", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.floor("_pos").cast("long").alias("rank")),
+        F.struct(F.lit(1).alias("side"), F.ceil("_pos").cast("long").alias("rank")))).alias("_r"))
+    hit = want.join(cum, (want["_g"].eqNullSafe(cum[group])) & (cum["_first"] <= want["_r.rank"])
+                    & (want["_r.rank"] < cum["_cum"]), "inner")
+    picked = hit.groupBy("_g", "p", "_pos").agg(
+        F.max(F.when(F.col("_r.side") == 0, F.col(value))).alias("_lo"),
+        F.max(F.when(F.col("_r.side") == 1, F.col(value))).alias("_hi"))
+    q = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    return picked.select(F.col("_g").alias(group), "p", q.cast("double").alias("quantile"))

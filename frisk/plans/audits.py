@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frisk.functions.columns import MATCH_SCORE_COLUMNS, fraud_label, rescale_match_score, weekday_mon0
-from frisk.operators.ranking import global_row_number
+from frisk.operators.ranking import exact_quantiles, global_row_number
 from frisk.sources.tables import SOURCE_TABLES, read_table, read_unique
 
 FK_CHECKS = (
@@ -94,17 +94,21 @@ SUMMARY_COLUMNS = ("amount", "amount_received", "subscription_value", "n_failure
 def describe_columns(df: DataFrame, columns=SUMMARY_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, exact linear-interpolated quartiles and max per numeric column.
 
-    Columns are unpivoted to (column_name, value) and described by one grouped aggregation; the exact
-    ``percentile`` aggregate keeps a value -> count map per group, whose size is bounded by distinct values.
+    Columns are unpivoted to (column_name, value); moments come from one grouped aggregation and the quartiles
+    from :func:`frisk.operators.ranking.exact_quantiles` (distributed, no per-group value buffer).
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
     ])).alias("_s")).select("_s.column_name", "_s.v")
-    return long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         _long(F.count("v")).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.percentile("v", 0.25).alias("q25"), F.percentile("v", 0.5).alias("q50"),
-        F.percentile("v", 0.75).alias("q75"), F.max("v").alias("max"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
     )
+    q = exact_quantiles(long, "column_name", "v", (0.25, 0.5, 0.75)).groupBy(F.col("column_name").alias("_c")).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "q25"), (0.5, "q50"),
+                                                                                  (0.75, "q75"))])
+    j = moments.join(q, moments["column_name"] == q["_c"], "left")
+    return j.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,7 +488,9 @@ def temporal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outlier_counts(df: DataFrame, column: str) -> DataFrame:
     v = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("v"))
-    q = v.agg(F.percentile("v", 0.25).alias("q1"), F.percentile("v", 0.75).alias("q3"))
+    qs = exact_quantiles(v.withColumn("_all", F.lit(1)), "_all", "v", (0.25, 0.75))
+    q = qs.agg(F.max(F.when(F.col("p") == 0.25, F.col("quantile"))).alias("q1"),
+               F.max(F.when(F.col("p") == 0.75, F.col("quantile"))).alias("q3"))
     q = q.select("q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     q = q.withColumn("upper", F.col("q3") + 3 * F.col("iqr"))
     j = v.crossJoin(F.broadcast(q))
