@@ -135,12 +135,6 @@ def safe_ratio(num: Column, den: Column, zero: Column | None = None) -> Column:
     return F.when(den > 0, num / den).otherwise(zero if zero is not None else F.lit(0.0))
 
 
-def valid_text(c: str | Column) -> Column:
-    """True for text that is neither null, '' nor the literal 'nan' after trimming."""
-    t = F.trim(col_(c))
-    return t.isNotNull() & (t != "") & (F.lower(t) != "nan")
-
-
 def parse_utc(text: str | Column) -> Column:
     """Timestamp text, with or without an offset such as '+00:00', as a UTC instant (null when unparseable)."""
     t = F.trim(col_(text))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frisk.functions.columns import MICROS_PER_DAY, col_, micros
+from frisk.functions.columns import MICROS_PER_DAY, micros
 
 
 @dataclass(frozen=True)
@@ -93,13 +93,4 @@ def _combine(kind: str, name: str) -> Column:
         return F.coalesce(s, F.lit(0)) + F.coalesce(p, F.lit(0))
     if kind == "max":
         return F.greatest(s, p)
-    return F.size(F.array_union(s, p)).cast("long")
-
-
-def lookback_days_frame(days: int) -> tuple[int, int]:
-    """RANGE bounds (in microseconds) of the strict frame [t - days, t)."""
-    return -days * MICROS_PER_DAY, -1
-
-
-def col_or_name(c: str | Column) -> Column:
-    return col_(c)
+    return F.size(F.array_union(s, p)).cast("long")
\ No newline at end of file

@@ -24,7 +24,7 @@ from frisk.functions.columns import (
 from frisk.operators.asof import asof_join, latest_per_key
 from frisk.operators.lookback import Lookback, positional_lookback
 from frisk.operators.running import hour_bucket, running_totals
-from frisk.sources.tables import attach_email, read_table, read_unique
+from frisk.sources.tables import attach_email, read_table
 
 CHARGE_TEXT_COLUMNS = (
     "customer", "failure_code", "payment_intent", "status", "email", "outcome_status", "outcome_risk",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from frisk.functions.columns import MATCH_SCORE_COLUMNS, fraud_label, rescale_match_score
+from frisk.functions.columns import MATCH_SCORE_COLUMNS, rescale_match_score
 from frisk.operators.asof import asof_join, asof_join_many
 from frisk.operators.metrics import average_precision, best_grid_threshold, roc_auc
 from frisk.plans import features as fe
@@ -539,10 +539,6 @@ def feature_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_label_table(ts, numeric_features(ts))
 
 
-def customer_label(customers: DataFrame) -> DataFrame:
-    return customers.select(F.col("id").alias("customer_id"), fraud_label().alias("label"))
-
-
 THRESHOLD_GRID_SEARCH_SQL = """
 WITH s AS (
   SELECT k.id AS checkout_id, c.email, k.created AS t, CASE WHEN c.dunning_days > 15 THEN 1 ELSE 0 END AS y
