@@ -53,19 +53,24 @@ def _unpivot_one_row(row: DataFrame, names: list[str], prefix_cols: dict[str, st
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Per column of one table: type, rows, columns, fully repeated rows and nulls."""
+    """Per column of one table: type, rows, columns, fully repeated rows and nulls.
+
+    One aggregation by all columns (nulls group together) gives the distinct rows with their multiplicities; rows,
+    distinct rows and per-column nulls are then summed from that grouped table, so the table is read once.
+    """
     cols = df.columns
-    stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}")
-                                                        for i, c in enumerate(cols)])
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    row = stats.crossJoin(distinct)
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    stats = grouped.agg(F.sum("_cnt").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+                        *[F.sum(F.when(F.col(c).isNull(), F.col("_cnt")).otherwise(0)).alias(f"_null_{i}")
+                          for i, c in enumerate(cols)])
     structs = [F.struct(F.lit(c).alias("column_name"), F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
                         F.col(f"_null_{i}").alias("n_nulls")) for i, c in enumerate(cols)]
-    long = row.select("_rows", "_distinct", F.explode(F.array(*structs)).alias("_s"))
+    long = stats.select(F.coalesce("_rows", F.lit(0)).alias("_rows"), "_distinct",
+                        F.explode(F.array(*structs)).alias("_s"))
     return long.select(
         F.lit(name).alias("table_name"), "_s.column_name", "_s.data_type", _long(F.col("_rows")).alias("n_rows"),
         F.lit(len(cols)).alias("n_columns"), _long(F.col("_rows") - F.col("_distinct")).alias("n_repeated_rows"),
-        _long(F.col("_s.n_nulls")).alias("n_nulls"),
+        _long(F.coalesce(F.col("_s.n_nulls"), F.lit(0))).alias("n_nulls"),
         F.when(F.col("_rows") > 0, 100.0 * F.col("_s.n_nulls") / F.col("_rows")).alias("null_pct"),
     )
 
