@@ -64,3 +64,13 @@ def test_project_service_routes_names(spark):
     out, unknown = project_service(df, ["charge__n", "max", "n", "charge__n", "nope"])
     assert out.columns == ["checkout_id", "charge__n", "velocity__max"]
     assert unknown == ["n", "nope"]
+
+
+def test_feature_freshness_has_no_lag_on_fresh_tables(spark):
+    from conftest import sf_dir
+    from frisk.plans.serving import feature_freshness
+
+    rows = {r["table_name"]: r for r in feature_freshness(spark, sf_dir("0.001")).collect()}
+    assert rows["charge_stats"]["lag_seconds"] == 0
+    assert rows["base_addresses"]["lag_seconds"] is None
+    assert all(r["n_rows"] > 0 for r in rows.values())
