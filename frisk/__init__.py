@@ -5,11 +5,14 @@ decisions, model training and scoring with ``pyspark.ml``, data-quality audits,
 
 Package layout:
 
-* ``frisk.sources``   -- reading the source tables, export-file repair, the blocked-email list
-* ``frisk.functions`` -- reusable Column expressions (flags, labels, cleaning)
-* ``frisk.operators`` -- generic distributed operators: running totals, look-back windows, as-of join, metrics
-* ``frisk.plans``     -- the jobs: feature tables, training set, rules, audits, model
-* ``frisk.streaming`` -- streaming versions of the feature, snapshot and decision jobs
+* ``frisk.sources``   -- reading the source tables (Parquet, CSV with declared schemas, JSON documents),
+  export-file repair, the blocked-email list
+* ``frisk.functions`` -- reusable Column expressions (flags, labels, cleaning, UTC parsing)
+* ``frisk.operators`` -- generic distributed operators: two-level running totals and event counts, bucketed
+  look-back windows, as-of joins, global row numbers and cumulative sums, exact quantiles, ranking metrics
+* ``frisk.plans``     -- the jobs: ``features``, ``geo``, ``store`` (write all tables), ``training``, ``rules``,
+  ``browse``, ``audits``, ``evaluation``, ``model``, ``invariants``, ``serving``
+* ``frisk.streaming`` -- streaming ingest, running statistics, snapshot, velocity, daily volume and decisions
 """
 
 __version__ = "0.1.0"
