@@ -169,3 +169,33 @@ def test_snapshot_versions_replace_for_readers(spark):
     fe.write_snapshot_version(first, out)
     fe.write_snapshot_version(second, out)
     assert [r["n"] for r in fe.read_current_snapshot(spark, out).collect()] == [2]
+
+
+def test_range_partitioned_operators_across_partitions(spark):
+    import numpy as np
+
+    from frisk.operators.ranking import cumulative_sums, exact_quantiles, global_row_number
+
+    rng = random.Random(5)
+    rows = [(f"g{i % 3}", rng.randrange(0, 400) / 4.0, rng.randrange(0, 5)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, w int").repartition(7)
+
+    ranked = global_row_number(df.select("g", "v", "w").dropDuplicates(["g", "v"]),
+                               [F.col("g"), F.col("v").desc()]).collect()
+    ordered = sorted({(g, v) for g, v, _ in rows}, key=lambda x: (x[0], -x[1]))
+    assert sorted((r["rank"], r["g"], r["v"]) for r in ranked) == [(i + 1, g, v) for i, (g, v) in enumerate(ordered)]
+
+    per = df.groupBy("g", "v").agg(F.sum("w").alias("s"))
+    cum = {(r["g"], r["v"]): r["c"] for r in
+           cumulative_sums(per, ["g"], [F.col("v")], {"c": F.col("s")}, inclusive=False).collect()}
+    totals = {}
+    for g, v, w in rows:
+        totals[(g, v)] = totals.get((g, v), 0) + w
+    for (g, v), _s in totals.items():
+        assert cum[(g, v)] == sum(s for (g2, v2), s in totals.items() if g2 == g and v2 < v)
+
+    q = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", (0.0, 0.25, 0.5, 0.99, 1.0)).collect()}
+    for g in ("g0", "g1", "g2"):
+        values = np.array([v for g2, v, _ in rows if g2 == g])
+        for p in (0.0, 0.25, 0.5, 0.99, 1.0):
+            assert q[(g, p)] == pytest.approx(float(np.percentile(values, p * 100)))
