@@ -113,3 +113,32 @@ def test_match_score_rescale(spark, value, expected):
     df = spark.createDataFrame([(value,)], "s double")
     got = df.select(rescale_match_score("s").alias("r")).first()["r"]
     assert got == (pytest.approx(expected) if expected is not None else None)
+
+
+def test_clean_exports_written_one_csv_per_file(spark):
+    import glob
+    import os
+    import tempfile
+
+    from conftest import sf_dir
+    from frisk.sources.exports import repair_lines, write_clean_exports
+    from frisk.sources.tables import read_table
+
+    out = os.path.join(tempfile.mkdtemp(prefix="frisk-exports-"), "clean")
+    paths = write_clean_exports(spark, sf_dir("0.001"), out)
+    lines = read_table(spark, sf_dir("0.001"), "export_lines")
+    kept = {r["file_name"]: r["n"] for r in repair_lines(lines).groupBy("file_name").count()
+            .withColumnRenamed("count", "n").collect()}
+    headers = {r["file_name"]: r["line"] for r in lines.where("line_no = 1").collect()}
+    seen = set()
+    for path in paths:
+        for folder in glob.glob(os.path.join(path, "file_name=*")):
+            name = folder.split("file_name=", 1)[1]
+            files = glob.glob(os.path.join(folder, "*.csv"))
+            assert len(files) == 1
+            with open(files[0]) as f:
+                body = f.read().splitlines()
+            assert body[0] == headers[name]
+            assert len(spark.read.option("header", True).option("multiLine", True).csv(files[0]).collect()) == kept[name]
+            seen.add(name)
+    assert seen == set(kept)
