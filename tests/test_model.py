@@ -92,3 +92,29 @@ def test_approx_cards_exact_when_small_and_within_five_percent(spark):
     bad = j.where("approx_cards is null or exact is null or (exact <= 10 and approx_cards != exact) "
                   "or abs(approx_cards - exact) > 0.05 * exact")
     assert bad.count() == 0
+
+
+def test_splits_written_per_run_and_latest_run_found(spark):
+    import tempfile
+
+    from frisk.plans import training as tr
+
+    out = tempfile.mkdtemp(prefix="frisk-runs-")
+    spine = tr.training_spine(spark, sf_dir("0.001"))
+    tr.write_splits(spine, out, "20240101T000000")
+    tr.write_splits(spine, out, "20240102T000000")
+    latest = tr.latest_run_dir(spark, out)
+    assert latest.endswith("run_id=20240102T000000")
+    written = spark.read.parquet(latest).groupBy("split").count().collect()
+    expected = {r["split"]: r["n_rows"] for r in tr.summarise_splits(spine).collect() if r["n_rows"] > 0}
+    assert {r["split"]: r["count"] for r in written} == expected
+
+
+def test_build_reports_dropped_rows(spark):
+    from frisk.plans.store import build_all_features
+
+    report = {r["table"]: r for r in build_all_features(spark, sf_dir("0.001")).collect()}
+    charges = spark.read.parquet(f"{sf_dir('0.001')}/charges.parquet").dropDuplicates(["id"])
+    assert report["base_charges"]["dropped_rows"] == charges.where("email is null").count()
+    assert report["base_charges"]["n_rows"] == charges.where("email is not null").count()
+    assert set(report) >= {"charge_stats", "geo_time_features", "base_addresses"}
