@@ -1,0 +1,26 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from frisk.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder (``spark.checkpoint.dir``) and read it back.
+
+    What follows starts from files instead of a long lineage, so expensive steps run once and a lost executor
+    costs only the tasks it held.  Every call writes a new folder.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it (letter case ignored)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
