@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frisk.llm.storage import stored
+from frisk.session import stored
 
 
 def _hang(edges: DataFrame, larger: bool) -> DataFrame:

@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frisk.llm.columns import free_name
 from frisk.llm.components import connected_components
-from frisk.llm.storage import free_name, stored
+from frisk.session import stored
 from frisk.sources.tables import read_table
 
 SHINGLE_WORDS = 3
