@@ -1,8 +1,9 @@
-"""Global row numbers without a single-partition window.
+"""Global row numbers and running sums without a single-partition window.
 
 ``row_number() OVER (ORDER BY ...)`` with no partition moves every row into one task.  Here the rows are
-range-partitioned on the order (Spark samples the boundaries), numbered inside each range partition, and shifted
-by the row counts of all earlier partitions, taken from a table with one row per partition.
+range-partitioned on the order (Spark samples the boundaries) and written once with the number of their range, so
+that every later branch sees the same ranges.  Rows are numbered inside each range and shifted by the row counts of
+all earlier ranges, taken from a table with one row per range.
 """
 
 from __future__ import annotations
@@ -12,18 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frisk.session import stored
+
+
+def _ranged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` in ranges of ``order``, written once with the range number ``_part``."""
+    return stored(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based row number in ``order`` (which must be a total order for stable numbers)."""
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, order)
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the shuffle partition count, so broadcasting it is safe.
     offsets = counts.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
     out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int")).drop("_part", "_rn", "_offset")
+    return out.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_part", "_rn", "_offset")
 
 
 def cumulative_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], values: dict[str, Column],
@@ -35,7 +43,7 @@ def cumulative_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     rows is therefore spread over many tasks instead of one window partition.
     """
     group = list(group)
-    ranged = df.repartitionByRange(*[F.col(g) for g in group], *order).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, [*[F.col(g) for g in group], *order])
     ranged = ranged.withColumns({f"_v_{n}": v for n, v in values.items()})
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

@@ -129,7 +129,7 @@ def ranked_value_counts(df: DataFrame, column: str) -> DataFrame:
     total = counts.agg(F.sum("n").alias("_total"))
     ranked = global_row_number(counts, [F.col("n").desc(), F.col("value").asc_nulls_last()])
     return ranked.crossJoin(F.broadcast(total)).select(
-        "value", _long(F.col("n")).alias("n"), (F.col("n") / F.col("_total")).alias("share"), "rank",
+        "value", _long(F.col("n")).alias("n"), (F.col("n") / F.col("_total")).alias("share"), F.col("rank").cast("int").alias("rank"),
     )
 
 
@@ -359,7 +359,7 @@ def many_customer_emails(customers: DataFrame) -> DataFrame:
     agg = customers.where(F.col("email").isNotNull()).groupBy("email").agg(
         F.count_distinct("id").alias("n")).where(F.col("n") >= 2)
     ranked = global_row_number(agg, [F.col("n").desc(), F.col("email").asc()])
-    return ranked.select("email", _long(F.col("n")).alias("n_customers"), "rank")
+    return ranked.select("email", _long(F.col("n")).alias("n_customers"), F.col("rank").cast("int").alias("rank"))
 
 
 def emails_with_many_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,7 +231,7 @@ def mutual_information(df: DataFrame, features: list[str], label: str = "label",
         for c in features])).alias("_s")).select("_s.feature", "_s._x", "_y")
     probs = [i / bins for i in range(1, bins)]
     edges = long.groupBy("feature").agg(F.percentile_approx("_x", probs, 1000).alias("_edges"))
-    binned = long.join(F.broadcast(edges) if len(features) < 10_000 else edges, "feature")
+    binned = long.join(edges, "feature")
     binned = binned.select("feature", "_y", F.size(F.array_distinct(F.filter("_edges", lambda e: e < F.col("_x"))))
                            .alias("_bin"))
     joint = binned.groupBy("feature", "_bin", "_y").agg(F.count(F.lit(1)).alias("_n"))

@@ -83,6 +83,17 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    What follows starts from files instead of a long lineage: expensive or order-dependent steps run once, every
+    later branch sees the same rows, and a lost executor costs only the tasks it held.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a local-mode folder can be handed to Python file APIs."""
     if path.startswith("file:"):

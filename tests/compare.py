@@ -14,6 +14,11 @@ TABLES = (
 )
 
 
+def sf_dir(sf: str = "0.01") -> str:
+    """Folder of the test tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
+
+
 def duck_for(path: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with one view per table of ``path``, named like the table."""
     con = duckdb.connect()

@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
-from compare import assert_same, duck_for
+from compare import duck_for, sf_dir
 from frisk.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "0.01") -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -35,5 +26,3 @@ def spark():
 def duck():
     return duck_for(sf_dir("0.01"))
 
-
-__all__ = ["assert_same", "duck_for", "sf_dir"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, sf_dir
+from compare import assert_same, sf_dir
 from frisk.plans import audits as au
 
 CASES = [

@@ -1,6 +1,6 @@
 """Geo-time features and browsing against the SQL that states their results on the sf0.01 tables."""
 
-from conftest import assert_same, sf_dir
+from compare import assert_same, sf_dir
 from frisk.plans import browse, geo
 
 

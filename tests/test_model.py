@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from compare import sf_dir
 from frisk.plans import model as mo
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from frisk.operators.lookback import Lookback, positional_lookback
 from frisk.operators.metrics import GRID_N, average_precision, best_grid_threshold, grid_index, roc_auc
 from frisk.operators.running import hour_bucket, running_totals
 from frisk.plans import features as fe
+from frisk.session import stored
 
 UTC = timezone.utc
 T0 = datetime(2024, 1, 1, 12, 0, tzinfo=UTC)
@@ -199,3 +201,32 @@ def test_range_partitioned_operators_across_partitions(spark):
         values = np.array([v for g2, v, _ in rows if g2 == g])
         for p in (0.0, 0.25, 0.5, 0.99, 1.0):
             assert q[(g, p)] == pytest.approx(float(np.percentile(values, p * 100)))
+
+
+def exact_auc_and_ap(score, label):
+    """ROC AUC and average precision of distinct scores, from one sort."""
+    label = label[np.argsort(score)]
+    n_pos, n_neg = label.sum(), (1 - label).sum()
+    auc = (label * np.cumsum(1 - label)).sum() / (n_pos * n_neg)
+    down = label[::-1]
+    return auc, (down * np.cumsum(down) / np.arange(1, len(down) + 1)).sum() / n_pos
+
+
+def test_ranking_operators_are_exact_on_many_distinct_values(spark):
+    """A million distinct scores and a column outside the order: ranks, quantiles and curves stay exact."""
+    from frisk.operators.ranking import exact_quantiles, global_row_number
+
+    n = 1_000_000
+    df = spark.range(n).select(
+        (F.xxhash64("id") / F.lit(2.0 ** 63)).alias("score"), F.lit("g").alias("g"), F.uuid().alias("extra"),
+        F.when(F.rand(3) < 0.3 + 0.2 * F.signum(F.xxhash64("id")), 1).otherwise(0).alias("label"))
+    df = stored(df, "scores")
+    pdf = df.select("score", "label").toPandas()
+    auc, ap = exact_auc_and_ap(pdf["score"].to_numpy(), pdf["label"].to_numpy())
+    for _ in range(2):
+        assert abs(roc_auc(df, "score", "label").first()["roc_auc"] - auc) < 1e-9
+        assert abs(average_precision(df, "score", "label").first()["average_precision"] - ap) < 1e-9
+        ranked = global_row_number(df, [F.col("score")])
+        assert ranked.agg(F.countDistinct("rank"), F.max("rank")).first()[:] == (n, n)
+        got = {r.p: r.quantile for r in exact_quantiles(df, "g", "score", [0.25, 0.9]).collect()}
+        assert all(abs(got[p] - pdf["score"].quantile(p)) < 1e-12 for p in got)

@@ -120,7 +120,7 @@ def test_clean_exports_written_one_csv_per_file(spark):
     import os
     import tempfile
 
-    from conftest import sf_dir
+    from compare import sf_dir
     from frisk.sources.exports import repair_lines, write_clean_exports
     from frisk.sources.tables import read_table
 

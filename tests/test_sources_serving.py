@@ -67,7 +67,7 @@ def test_project_service_routes_names(spark):
 
 
 def test_feature_freshness_has_no_lag_on_fresh_tables(spark):
-    from conftest import sf_dir
+    from compare import sf_dir
     from frisk.plans.serving import feature_freshness
 
     rows = {r["table_name"]: r for r in feature_freshness(spark, sf_dir("0.001")).collect()}

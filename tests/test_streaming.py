@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from compare import sf_dir
 from frisk.plans import features as fe
 from frisk.streaming import jobs
 
