@@ -6,8 +6,8 @@ sequence that holds it under every capacity and whose residual capacities fit be
 the largest dot product with the piece, both weighted by how scarce each resource is.  A new sequence is opened only
 when none can hold the piece.
 
-Pieces are packed in blocks of bounded size, dealt by hash, so the work spreads over any number of tasks; a block
-wastes at most a few half-filled sequences among thousands.
+Pieces are packed in blocks of bounded size, in the order in which they are read, so the work spreads over any number
+of tasks and a mixture made before stays one.  A block wastes at most a few half-filled sequences among thousands.
 """
 
 from __future__ import annotations
@@ -99,17 +99,17 @@ def token_pieces(docs: DataFrame, capacity: int, vocabulary: str) -> DataFrame:
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity, rule: str = "norm") -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; ``pieces`` must be a written table, since it is read twice.
+    """``pieces`` with ``sequence_id`` and ``offset``; sequence ids rise with the order of ``pieces``, with gaps.
 
     Within a sequence, offsets leave no gap.  Any number of equal pieces spreads over all blocks.
     """
-    blocks = max(1, -(-pieces.count() // BLOCK_PIECES))
-    dealt = pieces.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
+    whole = pieces.coalesce(max(1, pieces.count() // BLOCK_PIECES))
+    dealt = whole.withColumn("block", F.floor(F.monotonically_increasing_id() / (2 * BLOCK_PIECES)))
     schema = ", ".join(f"{n} {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop(columns="block").sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-        group["sequence_id"] = best_fit(group["length"].to_numpy(), capacity, rule) * blocks + key[0]
+        group["sequence_id"] = key[0] * 2 * BLOCK_PIECES + best_fit(group["length"].to_numpy(), capacity, rule)
         group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
         return group
 
