@@ -90,13 +90,16 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     half = max_bits // 2
     near = [m for k in range(half + 1) for m in flips(k)]
     far = flips(half + 1, range(32)) + flips(half + 1, range(32, 64)) if max_bits % 2 else []
+    # The few columns of ``prints`` would be read by few tasks, too few for the many variants they emit.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
     variant = F.col("fp").bitwiseXOR(F.col("mask")).alias("variant")
     hubs = prints.select("fp", F.explode(F.lit(near)).alias("mask")).groupBy(variant).agg(F.min("fp").alias("hub"))
     masks = F.when(F.bit_count("fp") % 2 == 0, F.lit(near + far)).otherwise(F.lit(near))
-    emitted = prints.select("fp", F.explode(masks).alias("mask")).select("fp", variant)
-    met = emitted.join(hubs.hint("shuffle_hash"), "variant").where("fp <> hub")
-    return met.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= max_bits).select(
-        F.col("fp").alias("a"), F.col("hub").alias("b")).distinct()
+    # The number of the flip takes less room in the shuffle than the fingerprint, which follows from it.
+    emitted = prints.select("fp", F.posexplode(masks).alias("flip", "mask")).select(variant, "flip")
+    met = emitted.join(hubs.hint("shuffle_hash"), "variant").select(
+        F.col("variant").bitwiseXOR(F.get(F.lit(near + far), F.col("flip"))).alias("a"), F.col("hub").alias("b"))
+    return met.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).distinct()
 
 
 def group_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
