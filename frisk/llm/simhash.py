@@ -91,7 +91,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     near = [m for k in range(half + 1) for m in flips(k)]
     far = flips(half + 1, range(32)) + flips(half + 1, range(32, 64)) if max_bits % 2 else []
     # The few columns of ``prints`` would be read by few tasks, too few for the many variants they emit.
-    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     variant = F.col("fp").bitwiseXOR(F.col("mask")).alias("variant")
     hubs = prints.select("fp", F.explode(F.lit(near)).alias("mask")).groupBy(variant).agg(F.min("fp").alias("hub"))
     masks = F.when(F.bit_count("fp") % 2 == 0, F.lit(near + far)).otherwise(F.lit(near))

@@ -29,7 +29,7 @@ FOLDS = 4
 MIN_DOCS = 3
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 150) -> np.ndarray:
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, rounds: int = 250) -> np.ndarray:
     """Logistic regression by accelerated gradient descent; the last weight is the intercept."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     step = 4 / max(1.0, float((x ** 2).sum(axis=1).mean()) + 4 * penalty)
@@ -71,10 +71,15 @@ class Chain:
             x[owners[hit], at[hit]] = 1
         return x
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        for weights in self.weights:
-            x = np.hstack([x, predict(weights, x)[:, None].astype(np.float32)])
-        return x[:, len(self.grams):]
+    def probabilities(self, texts: pd.Series) -> np.ndarray:
+        """A row per text and a column per category."""
+        found = [np.zeros((0, len(self.weights)))]
+        for start in range(0, len(texts), 500):
+            x = self.presence(texts.iloc[start:start + 500])
+            for weights in self.weights:
+                x = np.hstack([x, predict(weights, x)[:, None].astype(np.float32)])
+            found.append(x[:, len(self.grams):])
+        return np.vstack(found)
 
 
 def telling_grams(sample: DataFrame, categories: list[str]) -> np.ndarray:
@@ -149,7 +154,7 @@ def score_documents(docs: DataFrame, chain: Chain, categories: list[str]) -> Dat
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            p = chain.probabilities(chain.presence(batch["text"])).astype(float)
+            p = chain.probabilities(batch["text"]).astype(float)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), **dict(zip(names, p.T))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
@@ -177,6 +182,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series(chain.probabilities(chain.presence(texts))[:, -1] < 0.5)
+        return pd.Series(chain.probabilities(texts)[:, -1] < 0.5)
 
     return docs.where(clean("text"))
