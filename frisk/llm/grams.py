@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def _windows(texts: Iterable[str | None], size: int) -> Iterator[tuple[int, bytes]]:
@@ -32,7 +32,7 @@ def _codes(parts: list[tuple[int, bytes]], size: int) -> tuple[np.ndarray, np.nd
 
 
 def gram_blocks(texts: Iterable[str | None], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(codes, indices of their texts) of all n-grams of ``size`` bytes (7 at most), a megabyte of text at a time."""
+    """(codes, indices of their texts) of all n-grams of ``size`` bytes (7 at most), a quarter of a megabyte of text at a time."""
     parts, held = [], 0
     for part in _windows(texts, size):
         parts.append(part)
