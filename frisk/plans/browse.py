@@ -32,11 +32,12 @@ class BrowseRequest:
 
 
 def browse(checkouts: DataFrame, customers: DataFrame, charges: DataFrame, req: BrowseRequest) -> DataFrame:
-    k = checkouts.dropDuplicates(["id"]).where((F.col("created") >= F.lit(req.start))
-                                               & (F.col("created") < F.lit(req.end)))
+    # Copies of a checkout are identical, so filtering first changes nothing and reaches the scan.
+    k = checkouts.where((F.col("created") >= F.lit(req.start)) & (F.col("created") < F.lit(req.end)))
     for c in ("mode", "status", "category", "grade"):
         if req.filters.get(c) is not None:
             k = k.where(F.col(c) == F.lit(req.filters[c]))
+    k = k.dropDuplicates(["id"])
     cust = customers.select(F.col("id").alias("_cid"), F.col("email"),
                             (fraud_label() == 1).alias("_fraud"))
     j = k.join(cust, k["customer"] == cust["_cid"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frisk.functions.columns import fraud_label
 from frisk.operators.metrics import average_precision, confusion_at, roc_auc
-from frisk.sources.tables import read_table, read_unique
+from frisk.sources.tables import read_table, unique_by_id
 
 CONFUSION_THRESHOLDS = (50.0, 65.0, 75.0, 90.0)
 
@@ -20,7 +20,8 @@ def scored_charges(charges: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_charges(read_unique(spark, data_dir, "charges"), read_table(spark, data_dir, "customers"))
+    charges = read_table(spark, data_dir, "charges").where(F.col("outcome_risk_score").isNotNull())
+    return scored_charges(unique_by_id(charges), read_table(spark, data_dir, "customers"))
 
 
 def risk_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def in_split(ts: str | Column, name: str) -> Column:
 
 def build_spine(checkouts: DataFrame, customers: DataFrame) -> DataFrame:
     """One labelled row per real checkout (payment or subscription) of a customer with a known email."""
-    real = checkouts.dropDuplicates(["id"]).where(F.col("mode").isin(*REAL_MODES))
+    real = checkouts.where(F.col("mode").isin(*REAL_MODES)).dropDuplicates(["id"])
     return build_spine_rows(real, customers.where(F.col("email").isNotNull()))
 
 

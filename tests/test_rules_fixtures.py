@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,31 +20,18 @@ def _d(y, m, d):
 
 
 def test_segment_truth_table(spark):
-    rows = [("c1", "cust_1", "complete", "payment", _d(2024, 1, 1)),
-            ("c2", "cust_1", "complete", "subscription", _d(2024, 6, 1)),
-            ("c3", "cust_2", "expired", "payment", _d(2024, 3, 1)),
-            ("c4", "cust_3", "complete", "setup", _d(2024, 2, 1)),
-            ("c5", "cust_3", "complete", "payment", _d(2024, 7, 1)),
-            # probes
-            ("p_unknown", "nobody", "complete", "payment", _d(2024, 12, 1)),
-            ("p_ret", "cust_1", "expired", "payment", _d(2024, 12, 1)),
-            ("p_expired_only", "cust_2", "complete", "payment", _d(2024, 12, 1)),
-            ("p_setup_only", "cust_3", "complete", "payment", _d(2024, 6, 15)),
-            ("p_empty", "", "complete", "payment", _d(2024, 12, 1)),
-            ("p_null", None, "complete", "payment", _d(2024, 12, 1)),
-            ("p_same_instant", "cust_4", "complete", "payment", _d(2025, 1, 1)),
-            ("c6", "cust_4", "complete", "payment", _d(2025, 1, 1))]
-    seg = {r["checkout_id"]: (r["segment"], r["reason"]) for r in
+    """A completed payment or subscription strictly before the checkout makes a customer returning."""
+    day = _d(2023, 11, 20)
+    history = [("anna", "complete", "payment", -30), ("bo", "complete", "subscription", -1), ("cy", "expired", "payment", -9),
+               ("di", "complete", "setup", -9), ("ed", "complete", "payment", 0), ("flo", "complete", "payment", 3)]
+    rows = [(f"past_{who}", who, status, mode, day + timedelta(days=shift)) for who, status, mode, shift in history]
+    rows += [(f"now_{who}", who, "expired", "payment", day) for who in ("anna", "bo", "cy", "di", "ed", "flo", "gil")]
+    rows += [("now_blank", "", "complete", "payment", day), ("now_none", None, "complete", "payment", day)]
+    got = {r["checkout_id"]: (r["segment"], r["reason"]) for r in
            ru.segments(spark.createDataFrame(rows, CHECKOUT_COLS)).collect()}
-    assert seg["p_unknown"][0] == "NEW_CUSTOMER"
-    assert seg["p_ret"][0] == "RETURNING"
-    assert seg["p_expired_only"][0] == "NEW_CUSTOMER"
-    assert seg["p_setup_only"][0] == "NEW_CUSTOMER"
-    assert seg["c2"][0] == "RETURNING"
-    assert seg["c1"][0] == "NEW_CUSTOMER"
-    assert seg["p_empty"] == ("NEW_CUSTOMER", "no customer id")
-    assert seg["p_null"] == ("NEW_CUSTOMER", "no customer id")
-    assert seg["p_same_instant"][0] == "NEW_CUSTOMER"  # strictly before only
+    returning = {k for k, (segment, _) in got.items() if segment == "RETURNING"}
+    assert returning == {"now_anna", "now_bo"} and len(got) == len(rows)
+    assert got["now_blank"] == got["now_none"] == ("NEW_CUSTOMER", "no customer id")
 
 
 def test_payment_failure_boundaries(spark):
@@ -142,3 +129,12 @@ def test_clean_exports_written_one_csv_per_file(spark):
             assert len(spark.read.option("header", True).option("multiLine", True).csv(files[0]).collect()) == kept[name]
             seen.add(name)
     assert seen == set(kept)
+
+
+def test_lines_of_white_space_and_open_quotes(spark):
+    """Made-up export lines: a tab-only line is lost, and a quote that is never closed keeps its commas."""
+    lines = ["a,b,c", "\t ", '1,"2,3', '"x, y",2,3', ",,"]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines, 1)],
+                               "file_name string, line_no long, line string")
+    got = {r["line_no"]: (r["status"], r["fields"]) for r in repair_lines(df).collect()}
+    assert got == {3: ("fixed", ["1", "2,3", None]), 4: ("good", ["x, y", "2", "3"]), 5: ("good", [None] * 3)}
