@@ -104,13 +104,18 @@ def write_table(df: DataFrame, path: str, key: str | None = None) -> None:
 
 
 def cached_path(spark: SparkSession, path: str) -> tuple[str, bool]:
-    """Where a reusable derived table lives: ``(path, True)`` when a complete copy exists there; otherwise a folder
-    to write to -- ``path`` itself if free, or a fresh sibling when an incomplete copy is in the way (nothing is
-    ever deleted)."""
+    """Where a reusable derived table lives: ``(folder, True)`` when a complete copy exists in ``path`` or in a
+    sibling of it; otherwise a folder to write to -- ``path`` itself if free, or a fresh sibling when an incomplete
+    copy is in the way (nothing is ever deleted)."""
     if _exists(spark, f"{path}/_SUCCESS"):
         return path, True
     if not _exists(spark, path):
         return path, False
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}-{'[0-9a-f]' * 12}/_SUCCESS")
+    complete = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if complete:
+        return min(str(found.getPath().getParent()) for found in complete), True
     return f"{path}-{uuid.uuid4().hex[:12]}", False
 
 

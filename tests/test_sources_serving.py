@@ -74,3 +74,16 @@ def test_feature_freshness_has_no_lag_on_fresh_tables(spark):
     assert rows["charge_stats"]["lag_seconds"] == 0
     assert rows["base_addresses"]["lag_seconds"] is None
     assert all(r["n_rows"] > 0 for r in rows.values())
+
+
+def test_cache_is_found_again_after_an_interrupted_write(spark, tmp_path):
+    from frisk.plans.store import cached_path
+
+    path = f"{tmp_path}/table"
+    assert cached_path(spark, path) == (path, False)
+    (tmp_path / "table").mkdir()  # what a write leaves that never ended
+    sibling, complete = cached_path(spark, path)
+    assert sibling.startswith(f"{path}-") and not complete
+    spark.range(3).write.parquet(sibling)
+    found, complete = cached_path(spark, path)
+    assert complete and spark.read.parquet(found).count() == 3
