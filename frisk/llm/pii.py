@@ -30,7 +30,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"[^\s/?#@<>\"']+@[^\s<>\"']+")
+LOGIN = re.compile(r"[^\s/?#@<>\"']+@[^\s<>\"']*[^\s<>\"'.,;:!?)]")
 IBAN = re.compile(r"[ :=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 NUMBER = re.compile(r"(?: (?:number|no\.?|nr\.?))?[ :=#]{1,3}([0-9](?:[ -]?[0-9]){5,17})(?![A-Za-z0-9])")
 SECRET = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?([^\s\"',;]{6,})")
