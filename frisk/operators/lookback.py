@@ -1,16 +1,19 @@
-"""Look-back (sliding) window aggregates over "prior rows", safe for hot keys.
+"""Look-back (sliding) window aggregates over "prior rows", in time linear in the rows of a key (after sorting).
 
 Prior rows of a row at time ``t`` are the rows of the same key that come *earlier in the order*
 ``(ts, tiebreak...)`` and have ``ts >= t - window``: the lower edge is inclusive, rows at the same instant count
-when they sort earlier, and the row itself never counts.  This is computed as
+when they sort earlier, and the row itself never counts.
 
-* a strict time frame ``RANGE BETWEEN window PRECEDING AND 1 microsecond PRECEDING`` on the microsecond clock,
-* plus the rows of the same instant that sort earlier (a window over the peer group, ``ROWS ... 1 PRECEDING``).
+Spark aggregates a frame with two moving edges anew for every row.  All frames here only grow, so each row is added
+once:
 
-Hot keys: instead of one window partition per key, rows are cut into time buckets of ``bucket_days`` (at least
-the longest window) and every row is also copied, as read-only context, into the next bucket.  A partition
-``(key, bucket)`` then holds everything any of its own rows can look back to, and no task ever holds more than two
-buckets of one key.  The copy doubles the shuffled rows but bounds task size whatever the skew.
+* counts and sums are the total of all earlier rows minus the total of those older than the window;
+* maxima and distinct values cannot be subtracted.  Time is cut into buckets as long as the window, which then
+  reaches from a row back through its own bucket into the one before: the first part grows with time, and the
+  second grows when the rows are read from the latest to the earliest.
+
+Hot keys: a task holds one bucket of a key and, as read-only context, a copy of the bucket before.  The copy doubles
+the shuffled rows but bounds the size of a task whatever the skew.
 """
 
 from __future__ import annotations
@@ -23,10 +26,15 @@ from pyspark.sql import functions as F
 
 from frisk.functions.columns import MICROS_PER_DAY, micros
 
+AGGREGATES = {"count": F.count, "sum": F.sum, "max": F.max, "distinct": F.collect_set}
+
 
 @dataclass(frozen=True)
 class Lookback:
-    """One look-back aggregate: ``kind`` is 'count', 'sum', 'max' or 'distinct' (number of distinct values)."""
+    """One look-back aggregate: ``kind`` is 'count', 'sum', 'max' or 'distinct' (number of distinct values).
+
+    'distinct' keeps the set of values seen, so it is meant for columns with few of them (categories, countries).
+    """
 
     name: str
     days: int
@@ -34,63 +42,46 @@ class Lookback:
     value: Column | None = None
 
 
-def positional_lookback(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    tiebreak: Sequence[str],
-    specs: Sequence[Lookback],
-    bucket_days: int | None = None,
-) -> DataFrame:
-    """Add one column per spec with the aggregate over the prior rows of each row (see module doc)."""
-    keys = list(keys)
-    longest = max(s.days for s in specs)
-    width = (bucket_days or longest) * MICROS_PER_DAY
-    if width < longest * MICROS_PER_DAY:
-        raise ValueError("bucket_days must cover the longest window")
+def positional_lookback(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
+                        specs: Sequence[Lookback]) -> DataFrame:
+    """Add one column per spec with the aggregate over the prior rows of each row (see module doc).
 
+    Counts and sums of all lengths take one pass together with the longest window; maxima and distinct values of
+    shorter windows take one more pass for each length.
+    """
+    passes: dict[int, list[Lookback]] = {max(s.days for s in specs): []}
+    longest = next(iter(passes))
+    for s in specs:
+        passes.setdefault(longest if s.kind in ("count", "sum") else s.days, []).append(s)
+    for days, together in passes.items():
+        if together:
+            df = _one_pass(df, list(keys), ts, tiebreak, together, days * MICROS_PER_DAY)
+    return df
+
+
+def _one_pass(df: DataFrame, keys: list[str], ts: str, tiebreak: Sequence[str], specs: Sequence[Lookback],
+              width: int) -> DataFrame:
     values = {f"_x_{s.name}": (s.value if s.value is not None else F.lit(1)) for s in specs}
     base = df.withColumn("_t", micros(ts)).withColumns(values)
     base = base.withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
+    own = base.withColumns({"_own": F.lit(True), "_until": F.col("_t")})
+    # A context row is a prior row of all rows up to one window after it.
+    context = base.withColumns({"_b": F.col("_b") + 1, "_own": F.lit(False), "_until": F.col("_t") + width})
     rows = own.unionByName(context)
 
-    by_time = Window.partitionBy(*keys, "_b").orderBy("_t")
-    peers = Window.partitionBy(*keys, "_b", "_t").orderBy(*tiebreak).rowsBetween(Window.unboundedPreceding, -1)
-
-    strict_cols: dict[str, Column] = {}
+    bucket = Window.partitionBy(*keys, "_b")
+    earlier = bucket.orderBy("_t", *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    still_inside = bucket.orderBy(F.col("_until").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    results: dict[str, Column] = {}
     for s in specs:
-        frame = by_time.rangeBetween(-s.days * MICROS_PER_DAY, -1)
-        x = F.col(f"_x_{s.name}")
-        strict_cols[f"_s_{s.name}"] = _agg(s.kind, x).over(frame)
-    rows = rows.withColumns(strict_cols)
-    peer_cols = {f"_p_{s.name}": _agg(s.kind, F.col(f"_x_{s.name}")).over(peers) for s in specs}
-    rows = rows.withColumns(peer_cols)
-
-    out = rows.where(F.col("_own")).withColumns({s.name: _combine(s.kind, s.name) for s in specs})
-    helper = ["_t", "_b", "_own", *values, *strict_cols, *peer_cols]
-    return out.drop(*helper)
-
-
-def _agg(kind: str, x: Column) -> Column:
-    if kind == "count":
-        return F.count(x)
-    if kind == "sum":
-        return F.sum(x)
-    if kind == "max":
-        return F.max(x)
-    if kind == "distinct":
-        return F.collect_set(x)
-    raise ValueError(f"unknown look-back kind {kind!r}")
-
-
-def _combine(kind: str, name: str) -> Column:
-    s, p = F.col(f"_s_{name}"), F.col(f"_p_{name}")
-    if kind == "count":
-        return (s + p).cast("long")
-    if kind == "sum":
-        return F.coalesce(s, F.lit(0)) + F.coalesce(p, F.lit(0))
-    if kind == "max":
-        return F.greatest(s, p)
-    return F.size(F.array_union(s, p)).cast("long")
\ No newline at end of file
+        aggregate, x = AGGREGATES[s.kind], F.col(f"_x_{s.name}")
+        if s.kind in ("count", "sum"):
+            older = bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, -s.days * MICROS_PER_DAY - 1)
+            total, expired = (F.coalesce(aggregate(x).over(w), F.lit(0)) for w in (earlier, older))
+            results[s.name] = total - expired
+        else:
+            here = aggregate(F.when(F.col("_own"), x)).over(earlier)
+            before = aggregate(F.when(~F.col("_own"), x)).over(still_inside)
+            results[s.name] = F.greatest(here, before) if s.kind == "max" else F.size(
+                F.array_union(here, before)).cast("long")
+    return rows.withColumns(results).where("_own").drop("_t", "_b", "_own", "_until", *values)

@@ -11,8 +11,8 @@ the rows earlier in that order with ``created >= t - w``.
 
 Scale: the province and postal windows use the bucketed look-back operator (no task holds a whole province).  The
 national rate is a global window, which Spark would run on a single partition; instead prefix counts are built
-per day (``partitionBy(day)``) plus a small per-day offset table, and the prefix at ``t - w`` is read by inserting
-probe rows at ``t - w`` into their day, ordered before data rows of the same instant.
+per hour plus a small offset table with one row per hour, and the prefix at ``t - w`` is read by inserting probe
+rows at ``t - w`` into their hour, ordered before data rows of the same instant.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from frisk.sources.tables import read_table
 PROVINCE_WINDOWS = (5, 10, 30, 60)
 POSTAL_WINDOWS = (5, 10, 30)
 PRIOR_WEIGHT = 10.0
+MICROS_PER_HOUR = MICROS_PER_DAY // 24
 
 
 def _valid(c: str):
@@ -66,23 +67,23 @@ def national_prior(rows: DataFrame, windows=PROVINCE_WINDOWS) -> DataFrame:
     probes = probes.select("checkout_id", "_row", "province", "postal",
                            F.timestamp_micros(F.unix_micros("created") - F.col("_w") * F.lit(MICROS_PER_DAY))
                            .alias("created"), F.lit(0).alias("label"), F.lit(0).alias("_kind"), "_w")
-    u = data.unionByName(probes).withColumn("_day", F.to_date("created"))
-    w_day = Window.partitionBy("_day").orderBy(F.col("created"), F.col("_kind"), *order_tail) \
+    hour = F.floor(F.unix_micros("created") / F.lit(MICROS_PER_HOUR))
+    u = data.unionByName(probes).withColumn("_hour", hour)
+    w_hour = Window.partitionBy("_hour").orderBy(F.col("created"), F.col("_kind"), *order_tail) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    u = u.withColumns({"_cnt": F.coalesce(F.sum("_kind").over(w_day), F.lit(0)),
-                       "_lab": F.coalesce(F.sum(F.col("label") * F.col("_kind")).over(w_day), F.lit(0))})
-    per_day = data.groupBy(F.to_date("created").alias("_d")).agg(F.count(F.lit(1)).alias("_dn"),
-                                                                  F.sum("label").alias("_dl"))
-    # Totals of all earlier days, for every calendar day between the first and the last data day.  The calendar
-    # is bounded by the time span (one row per day), not by the data size; probe days before the first data day
+    u = u.withColumns({"_cnt": F.coalesce(F.sum("_kind").over(w_hour), F.lit(0)),
+                       "_lab": F.coalesce(F.sum(F.col("label") * F.col("_kind")).over(w_hour), F.lit(0))})
+    per_hour = data.groupBy(hour.alias("_h")).agg(F.count(F.lit(1)).alias("_hn"), F.sum("label").alias("_hl"))
+    # Totals of all earlier hours, for every hour between the first and the last with data.  The calendar is
+    # bounded by the time span (one row per hour), not by the data size; probes before the first hour with data
     # find no offset and read 0.
-    span = per_day.agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
-    calendar = span.select(F.explode(F.sequence("_lo", "_hi")).alias("_d")).join(per_day, "_d", "left")
-    before = Window.orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = calendar.select(F.col("_d").alias("_od"),
-                              F.coalesce(F.sum("_dn").over(before), F.lit(0)).alias("_on"),
-                              F.coalesce(F.sum("_dl").over(before), F.lit(0)).alias("_ol"))
-    u = u.join(offsets, u["_day"] == offsets["_od"], "left")
+    span = per_hour.agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
+    calendar = span.select(F.explode(F.sequence("_lo", "_hi")).alias("_h")).join(per_hour, "_h", "left")
+    before = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = calendar.select(F.col("_h").alias("_oh"),
+                              F.coalesce(F.sum("_hn").over(before), F.lit(0)).alias("_on"),
+                              F.coalesce(F.sum("_hl").over(before), F.lit(0)).alias("_ol"))
+    u = u.join(offsets, u["_hour"] == offsets["_oh"], "left")
     u = u.withColumns({"_pos_n": F.coalesce(F.col("_on"), F.lit(0)) + F.col("_cnt"),
                        "_pos_l": F.coalesce(F.col("_ol"), F.lit(0)) + F.col("_lab")})
     agg = u.groupBy("checkout_id", "_row").agg(
@@ -104,7 +105,7 @@ def _lookback_counts(rows: DataFrame, key: str, tiebreak: list[str], windows, pr
         specs.append(Lookback(f"{prefix}_n_requests_{w}d", w, "count"))
         specs.append(Lookback(f"{prefix}_n_frauds_{w}d", w, "sum", F.col("label").cast("long")))
     valid = rows.where(_valid(key))
-    counted = positional_lookback(valid, [key], "created", tiebreak, specs, bucket_days=max(windows))
+    counted = positional_lookback(valid, [key], "created", tiebreak, specs)
     zeros = rows.where(~_valid(key) | F.col(key).isNull()).withColumns(
         {s.name: F.lit(0).cast("long") for s in specs})
     return counted.unionByName(zeros)

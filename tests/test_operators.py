@@ -75,14 +75,16 @@ def test_lookback_matches_brute_force_across_buckets(spark):
         rows.append((f"{i:04d}", key, ts, rng.randrange(3)))
     df = spark.createDataFrame(rows, "id string, key string, ts timestamp, v int")
     specs = [Lookback("n7", 7, "count"), Lookback("s30", 30, "sum", F.col("v")),
-             Lookback("m30", 30, "max", F.col("v")), Lookback("d30", 30, "distinct", F.col("v"))]
-    got = {r["id"]: (r["n7"], r["s30"], r["m30"], r["d30"]) for r in
+             Lookback("m30", 30, "max", F.col("v")), Lookback("d30", 30, "distinct", F.col("v")),
+             Lookback("m7", 7, "max", F.col("v"))]
+    got = {r["id"]: (r["n7"], r["s30"], r["m30"], r["d30"], r["m7"]) for r in
            positional_lookback(df, ["key"], "ts", ["id"], specs).collect()}
     for i, key, ts, _v in rows:
         prior = [r for r in rows if r[1] == key and (r[2], r[0]) < (ts, i)]
         p7 = [r for r in prior if r[2] >= ts - timedelta(days=7)]
         p30 = [r for r in prior if r[2] >= ts - timedelta(days=30)]
-        exp = (len(p7), sum(r[3] for r in p30), max((r[3] for r in p30), default=None), len({r[3] for r in p30}))
+        exp = (len(p7), sum(r[3] for r in p30), max((r[3] for r in p30), default=None), len({r[3] for r in p30}),
+               max((r[3] for r in p7), default=None))
         assert got[i] == exp, i
 
 
