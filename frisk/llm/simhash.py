@@ -103,20 +103,25 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def group_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fp, component_id) per row of ``docs``: near copies share the smallest ``doc_id`` they can reach.
+    """(doc_id, fp, text_hash, component_id, first) per row of ``docs``: near copies share a ``component_id``.
 
-    Equal fingerprints are grouped before the search, so exact copies cost one row.  Null and empty texts have
-    fingerprint 0 and form a group like any other.  A null ``doc_id`` is never a component's name unless all its
-    rows have none.  Repeated rows are returned as often as they come.  Other columns are ignored.
+    It is the smallest ``doc_id`` that they can reach, and ``first`` marks the rows with this id and, where texts
+    repeat it, one fingerprint.  Equal fingerprints are grouped before the search, so exact copies cost one row.  Null
+    and empty texts have fingerprint 0 and form a group like any other.  A null ``doc_id`` is never a component's name
+    unless all its rows have none.  Repeated rows are returned as often as they come.  Other columns are ignored.
     """
-    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), size).alias("fp")), "fingerprints")
+    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), size).alias("fp"),
+                                F.xxhash64("text").alias("text_hash")), "fingerprints")
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     joined = connected_components(link_fingerprints(classes.select("fp"), max_bits), "a", "b")
     named = classes.join(joined.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(smallest, "component").select("fp", "component_id")
-    return prints.join(ids, "fp").select("doc_id", "fp", "component_id")
+    leaders = named.groupBy("component").agg(
+        F.min(F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "fp")).alias("leader"))
+    ids = named.join(leaders, "component").select(
+        "fp", F.col("leader.first_id").alias("component_id"), (F.col("fp") == F.col("leader.fp")).alias("leads"))
+    return prints.join(ids, "fp").select("doc_id", "fp", "text_hash", "component_id", (
+        F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +131,17 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each near-copy group, the one with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each near-copy group, one with its smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` go too.  Rows without ``doc_id`` stay only where their whole group has none,
-    one for each distinct fingerprint.
+    Different texts under one ``doc_id`` are different documents: each is kept or dropped with its own group.  Rows
+    without ``doc_id`` stay only where their whole group has none.
     """
-    grouped = group_near_copies(docs, size, max_bits)
-    named = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    fp = free_name(docs, "fp")
-    nameless = grouped.where("component_id is null").select(F.col("fp").alias(fp)).distinct()
-    rest = docs.where("doc_id is null").withColumn(fp, fingerprints(F.col("text"), size)).join(
-        nameless, fp, "left_semi").dropDuplicates([fp])
-    return kept.select(docs.columns).unionByName(rest.select(docs.columns))
+    text_hash = free_name(docs, "text_hash")
+    first = group_near_copies(docs, size, max_bits).where("first").groupBy("doc_id", "fp").agg(
+        F.min("text_hash").alias(text_hash)).drop("fp")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    key = ["doc_id", text_hash]
+    kept = hashed.join(first, key, "left_semi").dropDuplicates(key)
+    nameless = hashed.where("doc_id is null").join(
+        first.where("doc_id is null").select(text_hash), text_hash, "left_semi").dropDuplicates([text_hash])
+    return kept.unionByName(nameless).select(docs.columns)

@@ -8,8 +8,10 @@ are compared exactly, so nothing below the threshold is ever linked.
 How many cells to visit is measured on the index itself: sample vectors are turned by exactly the threshold angle in
 random directions, the hardest partners to find, and the count is the smallest that reaches enough of their cells.
 
-Full cells are split into blocks of bounded size.  A block reports for each vector how many partners it has there and
-one link to the smallest vector that it reaches within the block, so the output never holds all pairs.
+Exact copies are merged before the search and counted again after it, so a vector that repeats a million times is
+compared once.  Full cells are split into blocks of bounded size.  A block reports for each vector how many partners
+it has there and one link to the smallest vector that it reaches within the block, so the output never holds all
+pairs.
 """
 
 from __future__ import annotations
@@ -112,10 +114,13 @@ def fit_index(sample: np.ndarray, rows: int, min_cosine: float, recall: float, s
 
 
 def compare_block(probes: np.ndarray, p_rows: np.ndarray, members: np.ndarray, m_rows: np.ndarray,
-                  min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, partners of that probe in the block, smallest row it reaches in the block) for linked rows."""
+                  copies: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, partners of that probe in the block, smallest row it reaches in the block) for linked rows.
+
+    ``copies`` says for how many partners each member counts.
+    """
     linked = (probes @ members.T >= min_cosine) & (p_rows[:, None] != m_rows)
-    partners = linked.sum(axis=1)
+    partners = linked @ copies
     p, m = np.flatnonzero(partners), np.flatnonzero(linked.any(axis=0))
     linked = linked[np.ix_(p, m)]
     p_low, m_low, top = p_rows[p].copy(), m_rows[m].copy(), np.iinfo(np.int64).max
@@ -136,14 +141,21 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
     over links, and ``kept`` marks the row that carries it.  Unusable vectors link with nothing.  Repeated rows link
     with each other.
     """
-    rows = stored(vectors.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()), "vectors")
-    chosen = rows.where("embedding is not null").orderBy(F.xxhash64("row")).limit(SAMPLE_VECTORS).toPandas()["embedding"]
+    hashes = {"hash": F.xxhash64("embedding"), "hash2": F.xxhash64(F.lit(2), "embedding")}
+    rows = stored(vectors.select("vec_id", "embedding").withColumns(
+        {"row": F.monotonically_increasing_id(), **hashes}), "vectors")
+    groups = rows.groupBy(*hashes).agg(F.min("row").alias("leader"), F.count("*").alias("copies"))
+    copied = stored(rows.join(groups, [*hashes]).select("vec_id", "row", "leader", "copies"), "copies")
+    distinct = stored(rows.select("row", "embedding").join(
+        copied.where("row = leader").select("row", "copies"), "row"), "distinct")
+    chosen = distinct.where("embedding is not null").orderBy(F.xxhash64("row")).limit(
+        SAMPLE_VECTORS).toPandas()["embedding"]
     dims = int(chosen.map(len).mode().max()) if len(chosen) else 0
     sample, usable = unit_rows(chosen, dims)
     if not usable.any():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    index = fit_index(sample[usable], rows.count(), min_cosine, recall)
+    index = fit_index(sample[usable], distinct.count(), min_cosine, recall)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -154,10 +166,10 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
                     yield part[usable].assign(cells=list(index.traverse(x[usable], index.visits)))
 
     kind = rows.schema["embedding"].dataType.simpleString()
-    found = stored(rows.select("row", "embedding").mapInPandas(
-        visit, f"row long, embedding {kind}, cells array<long>"), "visits")
-    members = found.select("row", "embedding", F.get("cells", F.lit(0)).alias("cell"))
-    probes = found.select("row", "embedding", F.explode("cells").alias("cell"))
+    found = stored(distinct.select("row", "embedding", "copies").mapInPandas(
+        visit, f"row long, embedding {kind}, copies long, cells array<long>"), "visits")
+    members = found.select("row", "embedding", "copies", F.get("cells", F.lit(0)).alias("cell"))
+    probes = found.select("row", "embedding", "copies", F.explode("cells").alias("cell"))
     blocks = lambda side, name: side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias(name))
     splits = blocks(members, "m_blocks").join(blocks(probes, "p_blocks"), "cell")
 
@@ -166,19 +178,24 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
         own_block = F.pmod(F.xxhash64("row"), F.col(f"{own}_blocks")).alias(f"{own}_block")
         return side.join(splits, "cell").select(
             "cell", own_block, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(
-                f"{other}_block"), "row", "embedding", F.lit(probe).alias("probe"))
+                f"{other}_block"), "row", "embedding", "copies", F.lit(probe).alias("probe"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         units, ids, probe = unit_rows(group["embedding"], dims)[0], group["row"].to_numpy(), group["probe"].to_numpy()
         return pd.DataFrame(dict(zip(("row", "partners", "lowest"), compare_block(
-            units[probe], ids[probe], units[~probe], ids[~probe], min_cosine))))
+            units[probe], ids[probe], units[~probe], ids[~probe], group["copies"].to_numpy()[~probe], min_cosine))))
 
     met = stored(dealt(members, "m", "p", False).unionByName(dealt(probes, "p", "m", True)).groupBy(
         "cell", "m_block", "p_block").applyInPandas(compare, "row long, partners long, lowest long"), "links")
-    counts = met.groupBy("row").agg(F.sum("partners").alias("n_links"))
-    groups = connected_components(met, "row", "lowest").withColumnRenamed("node", "row")
-    named = rows.select("row", "vec_id").join(counts, "row", "left").join(groups, "row", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "row").alias("component"))
+    partners = met.groupBy("row").agg(F.sum("partners").alias("partners"))
+    components = connected_components(met, "row", "lowest").withColumnRenamed("node", "row")
+    linked = found.select("row").join(partners, "row", "left").join(components, "row", "left").select(
+        F.col("row").alias("leader"), F.coalesce("partners", F.lit(0)).alias("partners"),
+        F.coalesce("component", "row").alias("component"))
+    # Unusable vectors have no row in ``linked``: they do not link with their copies either.
+    named = copied.join(linked, "leader", "left").select(
+        "vec_id", F.coalesce(F.col("partners") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
+        F.coalesce("component", "row").alias("component"))
     lowest = named.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     return named.join(lowest, "component").select(
         "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))

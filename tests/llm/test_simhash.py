@@ -80,3 +80,12 @@ def test_groups_and_kept_rows_with_odd_input(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
         (0, "only here"), (1, "quite another text here"), (3, long + " end"), (8, "")]
     assert group_near_copies(docs.limit(0)).count() == keep_first_copies(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_kept_by_their_own_groups(spark):
+    long = " ".join(f"w{i}" for i in range(3000))
+    rows = [(1, long, "x"), (5, long + " end", "x"), (5, "a text of its own", "x"), (5, "and one more of them", "x"),
+            (None, "no id here", "x"), (None, "NO ID here", "x")]
+    kept = keep_first_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [
+        (0, "no id here"), (1, long), (5, "a text of its own"), (5, "and one more of them")]

@@ -33,6 +33,8 @@ def all_pairs(x: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
 def test_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", 60)
     x = clustered(700, 16, 0.22, 1)
+    x[300:420] = x[5]
+    x[420:430] = x[6]
     count, low = all_pairs(x, 0.9)
     assert count.max() > 3
     df = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], SCHEMA)
@@ -56,10 +58,10 @@ def test_recall_of_the_visited_cells():
 
 def test_odd_rows(spark):
     nan = float("nan")
-    rows = [(3, [1.0, 0.0]), (2, [2.0, 0.1]), (2, [2.0, 0.1]), (None, [0.0, 1.0]), (5, None), (6, [0.0, 0.0]),
+    rows = [(3, [1.0, 0.0]), (2, [2.0, 0.1]), (2, [2.0, 0.1]), (None, [0.0, 1.0]), (5, None), (12, None), (6, [0.0, 0.0]), (13, [0.0, 0.0]),
             (7, [nan, 1.0]), (8, [1.0]), (9, [None, 1.0]), (10, []), (11, [-1e30, 0.0])]
     df = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
     got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in link_vectors(df).collect())
-    assert got == [(0, 0, 0), (2, 2, 2), (2, 2, 2), (3, 2, 2), *[(i, 0, i) for i in (5, 6, 7, 8, 9, 10, 11)]]
+    assert got == [(0, 0, 0), (2, 2, 2), (2, 2, 2), (3, 2, 2), *[(i, 0, i) for i in range(5, 14)]]
     assert link_vectors(df.limit(0)).count() == 0
     assert link_vectors(df.where("vec_id = 5")).first()["kept"]
