@@ -29,15 +29,20 @@ FOLDS = 4
 MIN_DOCS = 3
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, rounds: int = 250) -> np.ndarray:
-    """Logistic regression by accelerated gradient descent; the last weight is the intercept."""
+def fit_linear(x: np.ndarray, y: np.ndarray, used: np.ndarray, penalty: float = 1e-4, rounds: int = 250) -> np.ndarray:
+    """Logistic regressions by accelerated gradient descent, a column of weights for each; the last is the intercept.
+
+    ``used`` has a column per model that marks the rows it learns from with 1.  All models are fitted at once, so each
+    round reads ``x`` only twice.
+    """
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    step = 4 / max(1.0, float((x ** 2).sum(axis=1).mean()) + 4 * penalty)
-    w = ahead = np.zeros(x.shape[1], np.float32)
-    shrink = np.full(x.shape[1], penalty, np.float32)
+    rows = np.maximum(used.sum(axis=0), 1)
+    step = 4 / np.maximum(1, (x ** 2).sum(axis=1) @ used / rows + 4 * penalty)
+    w = ahead = np.zeros((x.shape[1], used.shape[1]), np.float32)
+    shrink = np.full((x.shape[1], 1), penalty, np.float32)
     shrink[-1] = 0
     for t in range(1, rounds + 1):
-        slope = x.T @ (sigmoid(x @ ahead) - y).astype(np.float32) / len(x) + shrink * ahead
+        slope = x.T @ ((sigmoid(x @ ahead) - y[:, None]) * used) / rows + shrink * ahead
         w, before = ahead - step * slope, w
         ahead = (w + (t - 1) / (t + 2) * (w - before)).astype(np.float32)
     return w
@@ -137,14 +142,13 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chai
     bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
     x = np.unpackbits(bits, axis=1)[:, :len(chain.grams)].astype(np.float32)
     fold = np.arange(len(x)) % FOLDS
+    used = np.ones((len(x), FOLDS + 1), np.float32)
+    used[np.arange(len(x)), fold] = 0  # the last model learns from all folds
     for c in categories:
-        y = rows[c].to_numpy(np.float32)
-        chain.weights.append(fit_linear(x, y))
-        unseen = np.zeros(len(x), np.float32)
-        for k in range(FOLDS):
-            if (fold != k).any():
-                unseen[fold == k] = predict(fit_linear(x[fold != k], y[fold != k]), x[fold == k])
-        x = np.hstack([x, unseen[:, None]])
+        weights = fit_linear(x, rows[c].to_numpy(np.float32), used)
+        chain.weights.append(weights[:, -1])
+        unseen = predict(weights, x)[np.arange(len(x)), fold]
+        x = np.hstack([x, unseen[:, None].astype(np.float32)])
     return chain
 
 
