@@ -87,6 +87,22 @@ def test_velocity_stream_equals_batch_and_logs_late_rows(spark):
     assert spark.read.parquet(paths["late_rows"]).where(F.col("id") == "late-checkout-0001").count() == 1
 
 
+def test_late_rows_are_found_inside_a_batch(spark):
+    checkouts = spark.read.parquet(os.path.join(sf_dir("0.01"), "checkouts.parquet"))
+    customers = spark.read.parquet(os.path.join(sf_dir("0.01"), "customers.parquet"))
+    work = tempfile.mkdtemp(prefix="frisk-late-")
+    _stage(spark, checkouts, os.path.join(work, "landing"), 0, 2)
+    paths = jobs.stream_checkout_velocity(spark, work + "/landing/arrivals-*", customers, os.path.join(work, "out"),
+                                          n_buckets=8)
+    latest, seen, late = None, set(), set()
+    for row in checkouts.select("id", "created").collect():
+        if row["id"] not in seen and latest and row["created"] and row["created"] < latest - timedelta(days=1):
+            late.add(row["id"])
+        seen.add(row["id"])
+        latest = max(filter(None, (latest, row["created"])), default=None)
+    assert late and {r["id"] for r in spark.read.parquet(paths["late_rows"]).collect()} == late
+
+
 def test_daily_stream_counts_every_row_once(spark):
     charges = spark.read.parquet(os.path.join(sf_dir("0.001"), "charges.parquet"))
     work = tempfile.mkdtemp(prefix="frisk-daily-")
