@@ -9,6 +9,7 @@ and a path form (``charge_stats(spark, data_dir)``) that reads the source tables
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,8 +25,11 @@ from frisk.functions.columns import (
 from frisk.operators.asof import asof_join, latest_per_key
 from frisk.operators.lookback import Lookback, positional_lookback
 from frisk.operators.running import hour_bucket, running_totals
+from frisk.session import new_work_dir, stored
 from frisk.sources.tables import attach_email, read_table
 
+log = logging.getLogger(__name__)
+
 CHARGE_TEXT_COLUMNS = (
     "customer", "failure_code", "payment_intent", "status", "email", "outcome_status", "outcome_risk",
     "outcome_risk_level", "outcome_type", "card_fingerprint", "card_brand", "card_funding", "card_issuer",
@@ -40,6 +44,14 @@ def _observe_drop(df: DataFrame, name: str, dropped) -> tuple[DataFrame, Observa
     return df.observe(obs, F.count_if(dropped).alias("dropped")), obs
 
 
+def saved(df: DataFrame, name: str, *observations: Observation) -> DataFrame:
+    """Write the result of a job to a new folder under the shared folder, log the observed counts and read it back."""
+    table = stored(df, name)
+    for counts in observations:
+        log.info("%s: %s", name, counts.get)
+    return table
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Base tables
 
@@ -53,7 +65,8 @@ def clean_base_charges(charges: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def base_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_base_charges(read_table(spark, data_dir, "charges"))[0]
+    rows, dropped = clean_base_charges(read_table(spark, data_dir, "charges"))
+    return saved(rows, "base_charges", dropped)
 
 
 def clean_base_checkouts(checkouts: DataFrame, customers: DataFrame) -> tuple[DataFrame, Observation]:
@@ -72,7 +85,8 @@ def clean_base_checkouts(checkouts: DataFrame, customers: DataFrame) -> tuple[Da
 
 
 def base_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_base_checkouts(read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"))[0]
+    rows, dropped = clean_base_checkouts(read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"))
+    return saved(rows, "base_checkouts", dropped)
 
 
 def clean_base_payment_intents(intents: DataFrame, customers: DataFrame) -> tuple[DataFrame, Observation]:
@@ -90,9 +104,10 @@ def clean_base_payment_intents(intents: DataFrame, customers: DataFrame) -> tupl
 
 
 def base_payment_intents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_base_payment_intents(
+    rows, dropped = clean_base_payment_intents(
         read_table(spark, data_dir, "payment_intents"), read_table(spark, data_dir, "customers")
-    )[0]
+    )
+    return saved(rows, "base_payment_intents", dropped)
 
 
 def clean_base_customers(customers: DataFrame) -> DataFrame:
@@ -103,7 +118,7 @@ def clean_base_customers(customers: DataFrame) -> DataFrame:
 
 
 def base_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_base_customers(read_table(spark, data_dir, "customers"))
+    return saved(clean_base_customers(read_table(spark, data_dir, "customers")), "base_customers")
 
 
 def address_owners(customers: DataFrame) -> DataFrame:
@@ -135,7 +150,8 @@ def clean_base_addresses(addresses: DataFrame, customers: DataFrame) -> tuple[Da
 
 
 def base_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_base_addresses(read_table(spark, data_dir, "addresses"), read_table(spark, data_dir, "customers"))[0]
+    rows, *dropped = clean_base_addresses(read_table(spark, data_dir, "addresses"), read_table(spark, data_dir, "customers"))
+    return saved(rows, "base_addresses", *dropped)
 
 
 STORE_TEXT_COLUMNS = ("store_id", "name", "partner_name", "store_name", "address", "zip", "state", "province", "area")
@@ -150,7 +166,7 @@ def clean_base_stores(stores: DataFrame) -> DataFrame:
 
 
 def base_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_base_stores(read_table(spark, data_dir, "stores"))
+    return saved(clean_base_stores(read_table(spark, data_dir, "stores")), "base_stores")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -172,7 +188,7 @@ def running_charge_stats(charges: DataFrame) -> DataFrame:
 
 
 def charge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_charge_stats(read_table(spark, data_dir, "charges"))
+    return saved(running_charge_stats(read_table(spark, data_dir, "charges")), "charge_stats")
 
 
 def running_payment_intent_stats(intents: DataFrame, customers: DataFrame) -> DataFrame:
@@ -194,9 +210,9 @@ def running_payment_intent_stats(intents: DataFrame, customers: DataFrame) -> Da
 
 
 def payment_intent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_payment_intent_stats(
+    return saved(running_payment_intent_stats(
         read_table(spark, data_dir, "payment_intents"), read_table(spark, data_dir, "customers")
-    )
+    ), "payment_intent_stats")
 
 
 def running_store_stats(checkouts: DataFrame) -> DataFrame:
@@ -224,7 +240,7 @@ def running_store_stats(checkouts: DataFrame) -> DataFrame:
 
 
 def store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_store_stats(read_table(spark, data_dir, "checkouts"))
+    return saved(running_store_stats(read_table(spark, data_dir, "checkouts")), "store_stats")
 
 
 def running_customer_profile(customers: DataFrame) -> DataFrame:
@@ -256,7 +272,7 @@ def running_customer_profile(customers: DataFrame) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_customer_profile(read_table(spark, data_dir, "customers"))
+    return saved(running_customer_profile(read_table(spark, data_dir, "customers")), "customer_profile")
 
 
 def earliest_card_attributes(charges: DataFrame) -> DataFrame:
@@ -275,7 +291,7 @@ def earliest_card_attributes(charges: DataFrame) -> DataFrame:
 
 
 def card_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return earliest_card_attributes(read_table(spark, data_dir, "charges"))
+    return saved(earliest_card_attributes(read_table(spark, data_dir, "charges")), "card_attributes")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -308,7 +324,8 @@ def lookback_checkout_velocity(base_checkouts_df: DataFrame) -> DataFrame:
 
 
 def checkout_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookback_checkout_velocity(base_checkouts(spark, data_dir))
+    base, dropped = clean_base_checkouts(read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"))
+    return saved(lookback_checkout_velocity(base), "checkout_velocity", dropped)
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -331,7 +348,9 @@ def latest_charge_stats(stats: DataFrame, start: datetime | None = DEFAULT_LOAD_
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_charge_stats(charge_stats(spark, data_dir))
+    out = new_work_dir(spark, "latest_features")
+    write_snapshot_version(latest_charge_stats(running_charge_stats(read_table(spark, data_dir, "charges"))), out)
+    return read_current_snapshot(spark, out)
 
 
 def write_snapshot_version(snapshot: DataFrame, out_dir: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from frisk.functions.columns import MICROS_PER_DAY, fraud_label, is_night, weekday_mon0
 from frisk.operators.lookback import Lookback, positional_lookback
-from frisk.session import cut_lineage
+from frisk.session import cut_lineage, stored
 from frisk.sources.tables import read_table
 
 PROVINCE_WINDOWS = (5, 10, 30, 60)
@@ -139,8 +139,8 @@ def geo_time_table(checkouts: DataFrame, customers: DataFrame, addresses: DataFr
 
 
 def geo_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo_time_table(read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"),
-                          read_table(spark, data_dir, "addresses"))
+    return stored(geo_time_table(read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"),
+                                 read_table(spark, data_dir, "addresses")), "geo_time_features")
 
 
 def _geo_sql() -> str:

@@ -27,7 +27,7 @@ from frisk.functions.columns import (
 from frisk.operators.asof import asof_join
 from frisk.operators.running import hour_bucket, running_totals
 from frisk.plans import features as fe
-from frisk.session import cut_lineage
+from frisk.session import cut_lineage, new_work_dir
 from frisk.sources.tables import read_table
 
 REAL_MODES = ("payment", "subscription")
@@ -155,7 +155,7 @@ def asof_charge_stats_of(spine: DataFrame, stats: DataFrame, ttl_seconds: int |
 
 
 def asof_charge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return asof_charge_stats_of(training_spine(spark, data_dir), fe.charge_stats(spark, data_dir))
+    return asof_charge_stats_of(training_spine(spark, data_dir), fe.running_charge_stats(read_table(spark, data_dir, "charges")))
 
 
 DEFAULT_TTL_DAYS = 30
@@ -164,7 +164,7 @@ DEFAULT_TTL_DAYS = 30
 def asof_with_ttl(spark: SparkSession, data_dir: str, ttl_days: int = DEFAULT_TTL_DAYS) -> DataFrame:
     """As :func:`asof_charge_stats`, with values older than ``ttl_days`` read as absent (0 = no limit)."""
     ttl = ttl_days * 86_400 if ttl_days else None
-    return asof_charge_stats_of(training_spine(spark, data_dir), fe.charge_stats(spark, data_dir), ttl)
+    return asof_charge_stats_of(training_spine(spark, data_dir), fe.running_charge_stats(read_table(spark, data_dir, "charges")), ttl)
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -184,7 +184,11 @@ def summarise_splits(spine: DataFrame) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise_splits(training_spine(spark, data_dir))
+    """Write the splits of the spine under one folder per run, then count their rows."""
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    spine = training_spine(spark, data_dir)
+    path = write_splits(spine, new_work_dir(spark, "splits"), run_id)
+    return summarise_splits(spark.read.schema(spine.schema).parquet(path))
 
 
 def write_splits(rows: DataFrame, out_dir: str, run_id: str, ts: str = "event_timestamp") -> str:
@@ -298,8 +302,10 @@ def resolve_context(checkouts: DataFrame, customers: DataFrame, charges: DataFra
 
 
 def checkout_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve_context(read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"),
-                           read_table(spark, data_dir, "charges"))[0]
+    """The resolved contexts, written once; the number of checkouts without a known customer is logged."""
+    rows, missing = resolve_context(read_table(spark, data_dir, "checkouts"), read_table(spark, data_dir, "customers"),
+                                    read_table(spark, data_dir, "charges"))
+    return fe.saved(rows, "checkout_context", missing)
 
 
 REQUEST_TEXT = ("grade", "category", "gender", "birth_date", "birth_province", "birth_country")
