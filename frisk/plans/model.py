@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,7 +31,7 @@ from frisk.plans import geo
 from frisk.plans import rules as ru
 from frisk.plans import training as tr
 from frisk.plans.store import _mark_success, _run_root, cached_path, feature_tables
-from frisk.session import cut_lineage, tune_planner
+from frisk.session import cut_lineage, new_work_dir, stored, tune_planner
 from frisk.sources.tables import read_table
 
 ID_COLUMNS = ("checkout_id", "customer_id", "email", "store_id", "event_timestamp", "label", "split",
@@ -116,15 +117,20 @@ def apply_missing_policy(df: DataFrame) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spine rows with all features; a missing-view flag stays only where it is set often enough to tell anything."""
     tables = load_tables(spark, data_dir)
     spine = tr.build_spine(tables["checkouts"], tables["customers"])
     wide = attach_features(spine, tables, feature_tables(spark, data_dir))
-    wide = apply_missing_policy(wide).withColumn("split", tr.split_of("event_timestamp"))
-    return wide
+    wide = stored(apply_missing_policy(wide).withColumn("split", tr.split_of("event_timestamp")), "training_rows")
+    shares = wide.agg(*[F.avg(c).alias(c) for c in tr.INDICATORS]).first()
+    return wide.drop(*[c for c in tr.INDICATORS if (shares[c] or 0) < tr.MISSING_SHARE_THRESHOLD])
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_training_set(spark, data_dir)
+    """The rows of the train, validation and test splits, written under one folder per run."""
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    rows = materialised_training_set(spark, data_dir)
+    return spark.read.schema(rows.schema).parquet(tr.write_splits(rows, new_work_dir(spark, "training"), run_id))
 
 
 def numeric_features(df: DataFrame) -> list[str]:
@@ -462,13 +468,8 @@ def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                              "segment")
     rows = scored.join(seg, scored["checkout_id"] == seg["_id"])
     best = best_grid_threshold(rows, "score", "label", ["segment"])
-    return best.select("segment", "best_threshold", F.round("best_threshold", 2).alias("recommended_threshold"),
-                       "f05", "precision", "recall", "n_rows")
-
-
-def write_recommended_thresholds(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    tune_thresholds(spark, data_dir).select("segment", "recommended_threshold").coalesce(1) \
-        .write.mode("errorifexists").json(out_dir)
+    return stored(best.select("segment", "best_threshold", F.round("best_threshold", 2).alias("recommended_threshold"),
+                              "f05", "precision", "recall", "n_rows"), "recommended_thresholds")
 
 
 def decision_rows(spark: SparkSession, data_dir: str, checkouts: DataFrame | None = None,
@@ -504,7 +505,7 @@ def decision_rows(spark: SparkSession, data_dir: str, checkouts: DataFrame | Non
 
 
 def decide_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decision_rows(spark, data_dir)
+    return stored(decision_rows(spark, data_dir), "decisions")
 
 
 # ---------------------------------------------------------------------------------------------------------------
