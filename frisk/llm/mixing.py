@@ -1,100 +1,111 @@
-"""Interleaving sources in the proportions of target weights, by Pfair scheduling.
+"""Interleaving sources in the proportions of target weights, whatever the number of sources.
 
-Each source is cut into blocks of documents.  With weight ``w`` (its share of all blocks), block ``k`` may not come
-before slot ``k / w`` and must come before slot ``(k + 1) / w``, rounded down and up.  Taking the released block with
-the earliest deadline in every slot keeps each source within less than one block of its target at every point.
+Each source is cut into blocks of documents, and every block gets a slot.  Sources of equal weight take turns and form
+a lane.  Lanes are joined in pairs, lightest first, until one is left.  A pair deals its slots to its two members so
+that each has its share, rounded to the nearest whole number, at every point.  The slot of a block follows from its
+number within its source by one formula per pair, so slots are computed row by row and nothing is scheduled in turn.
 
-Weights are whole numbers of shares, so the pattern repeats after as many slots as there are shares: only this frame
-is scheduled one by one, and each document's slot follows from its number within its source.
+A source is off its target by at most half a block for each pair above it, times its part in that pair; as pairs grow
+at least like Fibonacci numbers, that stays below two blocks at every point, and mostly below one.
 """
 
 from __future__ import annotations
 
 import heapq
+import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frisk.llm.columns import free_name
+from frisk.operators.ranking import global_row_number
 from frisk.sources.tables import read_table
 
 BLOCK_DOCS = 16
-FRAME_SLOTS = 1000
-MAX_SOURCES = 500
 BUCKET_ROWS = 2000
+PAIR_SLOTS = 2 ** 30  # a pair's pattern repeats after so many slots; its square still fits a long
 
 
-def frame_slots(shares: list[int]) -> list[tuple[int, int]]:
-    """(source, number of its block) for each slot of one frame; ``shares`` are positive block counts per source."""
-    total = sum(shares)
-    waiting = [(0, -(-total // s), i, 0) for i, s in enumerate(shares)]  # release, deadline, source, block
-    heapq.heapify(waiting)
-    released, slots = [], []
-    for slot in range(total):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        slots.append((source, block))
-        if (after := block + 1) < shares[source]:
-            heapq.heappush(waiting, (after * total // shares[source], -(-(after + 1) * total // shares[source]),
-                                     source, after))
-    return slots
-
-
-def tempered_shares(docs: DataFrame, power: float = 0.5) -> dict[str, int]:
-    """Target shares by source, in proportion to its document count to ``power``: small sources gain weight.
-
-    The largest ``MAX_SOURCES`` sources get shares of their own; all others are mixed in as one.
-    """
-    counts = docs.where("source is not null").groupBy("source").count().orderBy(F.desc("count"), "source")
-    top = [(r["source"], r["count"] ** power) for r in counts.limit(MAX_SOURCES).collect()]
-    total = sum(w for _, w in top)
-    return {source: max(1, round(FRAME_SLOTS * w / total)) for source, w in top}
+def lane_paths(weights: list[float]) -> list[list[tuple[int, int]]]:
+    """The pairs above each lane, from the lane upwards: (its member's slots of ``PAIR_SLOTS``, 1 if first else 0)."""
+    above: dict[int, tuple[int, int, int]] = {}
+    heap = [(w, i) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    for pair in range(len(weights), 2 * len(weights) - 1):
+        (a, first), (b, second) = heapq.heappop(heap), heapq.heappop(heap)
+        share = min(max(1, round(PAIR_SLOTS * a / (a + b))), PAIR_SLOTS - 1)
+        above[first], above[second] = (pair, share, 1), (pair, PAIR_SLOTS - share, 0)
+        heapq.heappush(heap, (a + b, pair))
+    paths = []
+    for node in range(len(weights)):
+        paths.append([])
+        while node in above:
+            node, share, first = above[node]
+            paths[-1].append((share, first))
+    return paths
+
+
+def slot_of(block: Column, path: Column) -> Column:
+    """Slot of a lane's block: its place among the slots of each pair in turn, in whole numbers throughout."""
+    div = lambda a, b: F.call_function("div", a, b)
 
+    def up(k: Column, pair: Column) -> Column:
+        share, first = pair["share"], pair["first"]
+        middle = (2 * (k % share) + 1) * F.lit(PAIR_SLOTS).cast("long")
+        return div(k, share) * PAIR_SLOTS + div(middle + first * (2 * share - 1), 2 * share) - first
 
-def mix_sources(docs: DataFrame, shares: dict[str, int], other: int = 1) -> DataFrame:
+    return F.aggregate(path, block.cast("long"), up)
+
+
+def mix_sources(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """``docs`` with ``block``, ``slot`` and ``position``; reading in order of ``position`` gives the mixture.
 
-    ``shares`` maps sources to whole numbers of shares; rows of any other source, null included, form one source
-    with ``other`` shares.  No row is left out or repeated: when a source has run out, its slots stay empty and the
-    others go on in their proportions.  Within a source the order is pseudo-random by ``doc_id``.  Positions are
-    unique and rise, with gaps.
+    ``weight`` is computed from ``source`` and its document ``count``; by default it is the root of the count, so that
+    small sources gain weight.  Rows without source form a source like any other.  No row is left out or repeated:
+    when a source has run out, its slots stay empty and the others go on in their proportions.  Within a source the
+    order is pseudo-random by ``doc_id``.  Positions are unique and rise, with gaps.
+
+    One row per distinct weight is collected.  Weights that follow from the count have few: n documents cannot form
+    more than the root of 2n sources of different sizes.
     """
-    names = list(shares)
-    slots = frame_slots([*shares.values(), other])
-    bucket, lane, rank, n, before = (free_name(docs, c) for c in ("bucket", "lane", "rank", "n", "before"))
-    spark = docs.sparkSession
-    lanes = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for i, s in enumerate(names) for x in (s, i)]),
-                                    F.col("source")), F.lit(len(names))) if names else F.lit(0)
+    key, bucket, rank, n, before = (free_name(docs, c) for c in ("key", "bucket", "rank", "n", "before"))
     buckets = max(1, docs.count() // BUCKET_ROWS)
     order = F.xxhash64("doc_id")
-    dealt = docs.withColumns({lane: lanes, bucket: F.pmod(F.xxhash64(F.lit("bucket"), order), F.lit(buckets))})
-    sizes = dealt.groupBy(lane, bucket).agg(F.count("*").alias(n))
-    sizes = sizes.withColumn(before, F.sum(n).over(Window.partitionBy(lane).orderBy(bucket)) - F.col(n)).drop(n)
-    ranked = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(lane, bucket).orderBy(order)) - 1)
-    ranked = ranked.join(sizes, [lane, bucket]).withColumn(rank, F.col(rank) + F.col(before))
-    share = F.get(F.lit([*shares.values(), other]), F.col(lane))
-    ranked = ranked.withColumn("block", F.floor(F.col(rank) / BLOCK_DOCS)).withColumn(n, F.col("block") % share)
-    frame = spark.range(1).select(F.inline(F.arrays_zip(
-        F.lit([s for s, _ in slots]).alias(lane), F.lit([b for _, b in slots]).cast("array<bigint>").alias(n),
-        F.lit(list(range(len(slots)))).alias("slot_in_frame"))))
-    placed = ranked.join(F.broadcast(frame), [lane, n])
-    slot = F.floor(F.col("block") / share) * len(slots) + F.col("slot_in_frame")
-    return placed.withColumn("slot", slot).withColumn("position", slot * BLOCK_DOCS + F.col(rank) % BLOCK_DOCS).select(
+    dealt = docs.withColumns({key: F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
+                              bucket: F.pmod(F.xxhash64(F.lit("bucket"), order), F.lit(buckets))})
+    sizes = dealt.groupBy(key, bucket).agg(F.count("*").alias(n))
+
+    sources = sizes.groupBy(key).agg(F.sum(n).alias("count")).withColumn(
+        "source", F.when(F.col(key) != "", F.substring(key, 2, 2 ** 31 - 1)))
+    sources = sources.select(key, (F.sqrt("count") if weight is None else weight).cast("double").alias("weight"))
+    sources = global_row_number(sources, [F.col("weight"), F.col(key)], "number")
+    lanes = sources.groupBy("weight").agg(F.count("*").alias("members"), F.min("number").alias("first")).collect()
+    paths = lane_paths([r["weight"] * r["members"] for r in lanes])
+    table = json.dumps([{**r.asDict(), "path": [{"share": s, "first": f} for s, f in p]} for r, p in zip(lanes, paths)])
+    lanes = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(table), (
+        "array<struct<weight:double,members:long,first:long,path:array<struct<share:long,first:long>>>>"))))
+    sources = sources.join(lanes, "weight").select(
+        key, F.struct("members", (F.col("number") - F.col("first")).alias("turn"), "path").alias("lane"))
+
+    sizes = sizes.withColumn(before, F.sum(n).over(Window.partitionBy(key).orderBy(bucket)) - F.col(n)).drop(n)
+    sizes = sizes.join(sources.withColumnRenamed("lane", n), key)
+    ranked = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(key, bucket).orderBy(order)) - 1)
+    ranked = ranked.join(sizes, [key, bucket]).withColumn(rank, F.col(rank) + F.col(before))
+    ranked = ranked.withColumn("block", F.floor(F.col(rank) / BLOCK_DOCS))
+    lane = F.col(n)
+    placed = ranked.withColumn("slot", slot_of(F.col("block") * lane["members"] + lane["turn"], lane["path"]))
+    return placed.withColumn("position", F.col("slot") * BLOCK_DOCS + F.col(rank) % BLOCK_DOCS).select(
         *docs.columns, "block", "slot", "position")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mixture that gives large sources less than their natural weight."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, tempered_shares(docs))
+    return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` in the order of the mixture; the columns stay as they are."""
-    places = mix_sources(docs.select("doc_id", "source"), tempered_shares(docs)).groupBy("doc_id").agg(
-        F.min("position").alias("position"))
+    places = mix_sources(docs.select("doc_id", "source")).groupBy("doc_id").agg(F.min("position").alias("position"))
     position = free_name(docs, "position")
     places = places.select(F.col("doc_id").alias("_place_of"), F.col("position").alias(position))
     return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_place_of"))).orderBy(position).select(docs.columns)

@@ -1,4 +1,4 @@
-"""Source mixtures: less than one block of deviation, and every row exactly once."""
+"""Source mixtures: little deviation from the weights at any point, and every row exactly once."""
 
 from __future__ import annotations
 
@@ -7,22 +7,27 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from frisk.llm.mixing import BLOCK_DOCS, frame_slots, mix_sources, mixed_documents, tempered_shares
+from frisk.llm.mixing import BLOCK_DOCS, mix_sources, mixed_documents
 
 
 @pytest.mark.parametrize("shares", [[1], [5, 3, 2], [1] * 9 + [91], [50] + [1] * 50, [7, 11, 13, 500]])
-def test_every_prefix_is_within_one_block(shares):
+def test_every_prefix_is_within_one_block(spark, shares):
     total, seen = sum(shares), Counter()
-    for t, (source, block) in enumerate(frame_slots(shares) * 2, 1):
-        assert block == seen[source] % shares[source]
+    docs = spark.range(2 * total * BLOCK_DOCS).withColumnRenamed("id", "doc_id").withColumn("source", F.get(
+        F.lit([str(i) for i, s in enumerate(shares) for _ in range(s)]), (F.col("doc_id") % total).cast("int")))
+    rows = mix_sources(docs, F.get(F.lit(shares), F.col("source").cast("int"))).select("source", "block", "slot")
+    slots = rows.distinct().orderBy("slot").collect()
+    assert [r.slot for r in slots] == list(range(2 * total))
+    for t, (source, block, _) in enumerate(slots, 1):
+        assert block == seen[source]
         seen[source] += 1
-        assert all(abs(seen[i] - t * s / total) < 1 for i, s in enumerate(shares))
+        assert all(abs(seen[str(i)] - t * s / total) < 1 for i, s in enumerate(shares))
 
 
 def test_mixture_follows_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "big").when(
         F.col("id") % 3 == 1, "small").alias("source"), F.lit("x").alias("lane"))
-    rows = mix_sources(docs, {"big": 3, "small": 1}, other=1).orderBy("position").collect()
+    rows = mix_sources(docs, F.when(F.col("source") == "big", 3).otherwise(1)).orderBy("position").collect()
     assert len({r.doc_id for r in rows}) == len({r.position for r in rows}) == 6000
     blocks = list(dict.fromkeys((r.source, r.block) for r in rows))
     seen = Counter()
@@ -32,10 +37,20 @@ def test_mixture_follows_the_weights(spark):
     assert max(Counter((r.source, r.block) for r in rows).values()) == BLOCK_DOCS
 
 
+def test_many_sources_and_rows_without_source_are_mixed_in(spark):
+    docs = spark.range(700 * 48).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") >= 100 * 48, (F.col("id") % 600).cast("string")).alias("source"))
+    sources = [r.source for r in mixed_documents(docs).collect()]
+    weights = {s: n ** 0.5 for s, n in Counter(sources).items()}
+    total, seen = sum(weights.values()), Counter(sources[:len(sources) // 4])
+    assert len(weights) == 601
+    assert all(abs(seen[s] - len(sources) / 4 * w / total) < 2 * BLOCK_DOCS for s, w in weights.items())
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a", "t", "x"), (1, "a", "t", "x"), (None, None, None, "y"), (2, "b", "", None)],
                                  "doc_id long, source string, text string, position string")
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
-    assert mixed_documents(docs.limit(0)).count() == 0 and tempered_shares(docs.limit(0)) == {}
+    assert mixed_documents(docs.limit(0)).count() == 0
