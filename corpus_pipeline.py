@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frisk.llm.columns import free_name
 from frisk.llm.mixing import mixed_documents
 from frisk.llm.packing import pack_documents
 from frisk.llm.pii import redact_documents
 from frisk.llm.simhash import MAX_BITS, SHINGLE_WORDS, keep_first_copies
 from frisk.llm.toxicity import drop_toxic
-from frisk.session import stored
+from frisk.session import stored, with_written_order
 from frisk.sources.tables import read_table
 
 
@@ -38,8 +39,9 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
-    return pack_documents(docs)
+    """Tokenize the documents and place them in training sequences, in the order of the mixture."""
+    place = free_name(docs, "place")
+    return pack_documents(with_written_order(docs, place), order=place)
 
 
 STAGES = [

@@ -6,8 +6,9 @@ sequence that holds it under every capacity and whose residual capacities fit be
 the largest dot product with the piece, both weighted by how scarce each resource is.  A new sequence is opened only
 when none can hold the piece.
 
-Pieces are packed in blocks of bounded size, in the order in which they are read, so the work spreads over any number
-of tasks and a mixture made before stays one.  A block wastes at most a few half-filled sequences among thousands.
+Pieces are packed in blocks of bounded size, so the work spreads over any number of tasks.  Blocks follow the order of
+the documents if one is given, so a mixture made before stays one, and else the order in which they are read.  A block
+wastes at most a few half-filled sequences among thousands.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frisk.llm.tokens import default_vocabulary, encoder
+from frisk.operators.ranking import global_row_number
 from frisk.session import stored
 from frisk.sources.tables import read_table
 
@@ -74,37 +76,47 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "norm") -> np.
     return chosen
 
 
-def token_pieces(docs: DataFrame, capacity: int, vocabulary: str) -> DataFrame:
-    """Pieces (doc_id, piece, start, length, ids_crc32) of every document.
+def token_pieces(docs: DataFrame, capacity: int, vocabulary: str, order: str | None = None) -> DataFrame:
+    """Pieces (doc_id, piece, start, length, ids_crc32) of every document, and its whole number ``order`` if named.
 
     A document's ids end with the end-of-text id.  Documents longer than ``capacity`` are cut into pieces of exactly
     that length, except for the first, which takes the rest.  A null text counts as empty.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", place long" if order else "")
+    place = F.col(order) if order else F.lit(0)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(vocabulary).encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, at in zip(batch["doc_id"], batch["text"], batch["place"]):
                 ids = encode(text or "")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0
                     part = ids[start:end]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")]).astype({"doc_id": "Int64"})
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), at)[:len(names)])
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+    names = [c.split()[0] for c in schema.split(", ")]
+    return docs.select(F.col("doc_id").cast("long"), "text", place.cast("long").alias("place")).mapInPandas(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity, rule: str = "norm") -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; sequence ids rise with the order of ``pieces``, with gaps.
+    """``pieces`` with ``sequence_id`` and ``offset``; sequence ids rise from block to block, with gaps.
 
-    Within a sequence, offsets leave no gap.  Any number of equal pieces spreads over all blocks.
+    Blocks follow the column ``place``, which is dropped, or without it the order in which ``pieces`` are read.  Within
+    a sequence, offsets leave no gap.  Any number of equal pieces spreads over all blocks.
     """
-    whole = pieces.coalesce(max(1, pieces.count() // BLOCK_PIECES))
-    dealt = whole.withColumn("block", F.floor(F.monotonically_increasing_id() / (2 * BLOCK_PIECES)))
+    total = pieces.count()
+    blocks = max(1, total // BLOCK_PIECES)
+    if "place" in pieces.columns:
+        ranked = global_row_number(pieces, [F.col("place"), F.col("piece")], "block").drop("place")
+        dealt = ranked.withColumn("block", F.floor((F.col("block") - 1) * blocks / max(1, total)))
+        pieces = pieces.drop("place")
+    else:
+        dealt = pieces.coalesce(blocks).withColumn(
+            "block", F.floor(F.monotonically_increasing_id() / (2 * BLOCK_PIECES)))
     schema = ", ".join(f"{n} {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -121,7 +133,11 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None
     return pack_documents(read_table(spark, data_dir, "documents"), vocabulary=vocabulary)
 
 
-def pack_documents(docs: DataFrame, capacity: Capacity = Capacity(), vocabulary: str | None = None) -> DataFrame:
-    """Tokenize ``docs`` and pack the pieces; ``vocabulary`` defaults to the one in ``TOKENIZER_DIR``."""
-    pieces = stored(token_pieces(docs, capacity.tokens, vocabulary or default_vocabulary()), "pieces")
+def pack_documents(docs: DataFrame, capacity: Capacity = Capacity(), vocabulary: str | None = None,
+                   order: str | None = None) -> DataFrame:
+    """Tokenize ``docs`` and pack the pieces, by the whole numbers in column ``order`` if it is named.
+
+    ``vocabulary`` defaults to the one in ``TOKENIZER_DIR``.
+    """
+    pieces = stored(token_pieces(docs, capacity.tokens, vocabulary or default_vocabulary(), order), "pieces")
     return pack_pieces(pieces, capacity)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall clock for hour/day features, adaptive execution for skewed joins and
 # partition coalescing, Arrow for the few pandas hand-offs.
@@ -94,6 +95,17 @@ def stored(df, name: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_written_order(df, name: str):
+    """Add ``name``: whole numbers that rise in the order in which the rows of a Parquet table were written.
+
+    Spark reads the largest files first, so the order of a sorted table is lost when it is read.  It follows from the
+    number of the task and of its file, both in the file's name (``part-00012-...-c000``), and the row in the file.
+    """
+    number = lambda pattern: F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long"), F.lit(0))
+    task, file = number(r"^part-(\d+)"), number(r"[-.]c(\d+)\.[^-]*$")
+    return df.withColumn(name, F.shiftleft(task, 40) + F.shiftleft(file, 30) + F.col("_metadata.row_index"))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a local-mode folder can be handed to Python file APIs."""
     if path.startswith("file:"):

@@ -9,8 +9,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from frisk.llm.packing import Capacity, best_fit, demand, pack_documents
 from frisk.llm.tokens import default_vocabulary, encoder
 
@@ -64,6 +66,18 @@ def test_documents_come_back_from_their_places(spark):
     assert len(places) <= 1.03 * sum(r.length for r in rows) / 512 + 1
 
 
+def test_sequences_follow_the_written_order(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("frisk.llm.packing.BLOCK_PIECES", 50)
+    docs = spark.range(1200).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', int(1 + id / 10))").alias("text"))
+    docs.repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/sorted")
+    rows = corpus_pipeline.packing(spark, spark.read.parquet(f"{tmp_path}/sorted"), "").collect()
+    blocks = defaultdict(list)
+    for r in rows:
+        blocks[r.sequence_id // 100].append(r.doc_id)
+    in_order = [i for _, ids in sorted(blocks.items()) for i in sorted(ids)]
+    assert len(blocks) == 24 and in_order == list(range(1200))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.length) for r in pack_documents(docs).collect()) == [(0, 2), (1, 3), (1, 3)]
