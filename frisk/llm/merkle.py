@@ -1,11 +1,12 @@
-"""Document fingerprints: a Merkle tree of clauses, paragraphs and sections.
+"""Document fingerprints: a tree of clauses, paragraphs and sections under a hash of the whole text.
 
-Leaves are clauses (text up to a punctuation mark and the white space behind it), which form paragraphs (lines) and
-sections (split at blank lines).  A node's hash covers its children's hashes, so equal roots mean equal texts, and
-comparing two trees from the root down leads to the branches that an edit touched.
+Leaves are clauses (text up to a punctuation mark), which form paragraphs (lines) and sections (split at blank lines).
+White space counts: it belongs to the clause behind it, and blank lines to the first clause of their section.  Equal
+roots mean equal texts, and comparing two trees from the root down leads to the branches that an edit touched.
 
-A fingerprint is written ``root:leaves``: the root as 16 hex digits, then 8 hex digits per leaf.  Leaves are joined
-by ``-`` inside a paragraph, paragraphs by ``,`` and sections by ``;``, so every inner node can be computed from it.
+A fingerprint is written ``root:leaves``: the root as 32 hex digits, then 8 hex digits per leaf.  Leaves are joined by
+``-`` inside a paragraph, paragraphs by ``,`` and sections by ``;``.  Leaves are short, as they only locate edits; the
+root is taken from the text itself.
 """
 
 from __future__ import annotations
@@ -17,25 +18,25 @@ from pyspark.sql import functions as F
 from frisk.llm.columns import free_name
 from frisk.sources.tables import read_table
 
-SECTION, PARAGRAPH, LEAF = "\\n(?:[ \\t]*\\n)+", "\\n", "(?<=[.,;:!?])[ \\t]+"
-
-
-def _hash(node: Column) -> Column:
-    return F.lpad(F.lower(F.hex(F.xxhash64(node))), 16, "0")
+SECTION, PARAGRAPH, LEAF = "\\n((?:[ \\t]*\\n)+)", "\\n", "(?<=[.,;:!?])(?=[ \\t])"
 
 
 def merkle_fingerprint(text: Column) -> Column:
     """Fingerprint of a text column; a null text counts as empty."""
-    leaves = lambda paragraph: F.array_join(F.transform(
-        F.split(paragraph, LEAF), lambda leaf: F.right(_hash(leaf), F.lit(8))), "-")
-    paragraphs = lambda section: F.array_join(F.transform(F.split(section, PARAGRAPH), leaves), ",")
-    return F.array_join(F.transform(F.split(F.coalesce(text, F.lit("")), SECTION), paragraphs), ";")
+    text = F.coalesce(text, F.lit(""))
+    blank = F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit(SECTION), F.lit(1)))  # before each section
+    written = lambda leaf: F.right(F.lpad(F.lower(F.hex(F.xxhash64(leaf))), 16, "0"), F.lit(8))
+    clauses = lambda paragraph, before: F.array_join(F.transform(F.split(paragraph, LEAF), lambda leaf, i: written(
+        F.when(i == 0, F.concat(before, leaf)).otherwise(leaf))), "-")
+    paragraphs = lambda section, before: F.array_join(F.transform(F.split(section, PARAGRAPH), lambda p, i: clauses(
+        p, F.when(i == 0, before).otherwise(""))), ",")
+    leaves = F.array_join(F.zip_with(F.split(text, SECTION), blank, paragraphs), ";")
+    return F.concat_ws(":", F.left(F.sha2(text, 256), F.lit(32)), leaves)
 
 
-def merkle_root(leaves: Column) -> Column:
-    """Root hash over the written leaves: sections hash their paragraphs, paragraphs their leaves."""
-    section = lambda s: _hash(F.array_join(F.transform(F.split(s, ","), _hash), ""))
-    return _hash(F.array_join(F.transform(F.split(leaves, ";"), section), ""))
+def merkle_root(fingerprint: Column) -> Column:
+    """Root of a fingerprint."""
+    return F.substring_index(fingerprint, ":", 1)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -98,21 +99,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     The edited copy ends in the beginning of the next document (by descending ``doc_id``) instead of its own second
     half.  Null texts count as empty.
     """
-    full = lambda leaves: F.concat_ws(":", merkle_root(leaves), leaves)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.select("*", F.char_length("text").cast("long").alias("n_chars"),
-                         merkle_fingerprint(F.col("text")).alias("leaves"))
-    pairs = with_next(texts, ["text", "leaves"])
+                         merkle_fingerprint(F.col("text")).alias("fingerprint"))
+    pairs = with_next(texts, ["text", "fingerprint"])
     half = F.floor(F.col("n_chars") / 2).cast("int")
     pairs = pairs.withColumn("edited", F.concat(F.left("text", F.col("n_chars").cast("int") - half),
                                                 F.left("next_text", half)))
-    pairs = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "leaves", "next_leaves",
-                         merkle_fingerprint(F.col("edited")).alias("edited_leaves"))
+    pairs = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                         merkle_fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
     return pairs.select(
-        "doc_id", "n_chars", "edited_sha256", full(F.col("leaves")).alias("fingerprint"),
-        full(F.col("edited_leaves")).alias("edited_fingerprint"),
-        likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
-        likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

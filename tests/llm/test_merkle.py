@@ -21,6 +21,21 @@ def test_edits_are_located(spark):
     assert [round(r["near"], 3) for r in got] == [1.0, 0.8, round(10 / 11, 3), 1.0, 0.0]
 
 
+def test_white_space_counts(spark):
+    rows = [("One. Two", "One.  Two"), ("One. Two", "One.\tTwo"), ("a\n\nb", "a\n\n\n\nb"), ("a\n \nb", "a\n\n b")]
+    df = spark.createDataFrame(rows, "x string, y string").select(
+        merkle_fingerprint(F.col("x")).alias("x"), merkle_fingerprint(F.col("y")).alias("y"))
+    got = df.select((merkle_root(df.x) == merkle_root(df.y)).alias("same"), edited_branches(df.x, df.y).alias("at")).collect()
+    assert [(r["same"], [tuple(p) for p in r["at"]]) for r in got] == [(False, [(0, 0)])] * 2 + [(False, [(1, 0)])] * 2
+
+
+def test_single_clauses_do_not_collide(spark):
+    texts = spark.range(300_000).select(merkle_fingerprint(F.concat(F.lit("clause "), "id")).alias("f"))
+    roots, leaves = texts.select(F.countDistinct(merkle_root(F.col("f"))), F.countDistinct(
+        F.substring_index("f", ":", -1))).first()
+    assert leaves < roots == 300_000
+
+
 def test_next_row_and_edited_copy(spark):
     texts = {i * 7: f"Text {i}, é.\n" * (i % 5) + "end " * (i % 3) for i in range(300)}
     texts[14] = None
