@@ -29,6 +29,12 @@ def test_ids_equal_the_tokenizers_library():
         assert fast.encode(text).tolist() == [*slow.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_long_white_space():
+    text = "a" + " " * 2_000_000 + "\n" * 150_000 + "<|endoftext|> b"
+    assert encoder(default_vocabulary()).encode(text).tolist() == [
+        *reference_tokenizer().encode(text, add_special_tokens=False).ids, 0]
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 @pytest.mark.parametrize("capacity", [Capacity(100), Capacity(100, documents=3), Capacity(100, attention=4000)])
 def test_best_fit_keeps_every_capacity(rule, capacity):
