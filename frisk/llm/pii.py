@@ -35,6 +35,7 @@ IBAN = re.compile(r"[ :=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-
 NUMBER = re.compile(r"(?: (?:number|no\.?|nr\.?))?[ :=#]{1,3}([0-9](?:[ -]?[0-9]){5,17})(?![A-Za-z0-9])")
 SECRET = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?([^\s\"',;]{6,})")
 ACCESS_KEY = re.compile(r"([A-Z0-9]{16})(?![A-Za-z0-9])")
+CUE_GAP = 12
 
 SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
 CUES = {
@@ -109,13 +110,14 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 if 8 <= sum(c.isdigit() for c in found[0]) <= 15:
                     spans.append(("phone", last, found.end()))
         elif cue == "login":
-            if found := LOGIN.match(text, last + 1):
+            if last >= free["login"] and (found := LOGIN.match(text, last + 1)):
                 start = last - 2
                 while start and text[start - 1].isascii() and text[start - 1].isalpha():
                     start -= 1
                 add("login", start, found.end())
         elif parser:
-            if found := parser.match(text, last + 1):
+            # What a cue announces begins at most so many characters behind it; if that is taken, nothing is read.
+            if last + CUE_GAP >= free["account"] and (found := parser.match(text, last + 1)):
                 start = last - 3 if cue == "key" else found.start(1)
                 if parser is not IBAN or iban_checks(found[1]):
                     add("account", start, found.end(1))
