@@ -3,7 +3,8 @@
 Texts and notice templates are cut into word pairs.  A join on the pairs' hashes gives matches (position in the text,
 position in the template), and matches of one notice share the *diagonal*, the difference of the two.  A diagonal
 that collects all pairs of a template is an exact occurrence.  An inserted or missing word moves the rest of a notice
-to a neighbouring diagonal, so close diagonals are merged before a span is judged by the share of pairs it holds.
+to a neighbouring diagonal, so close diagonals are merged.  The span that they make up is then verified: it must hold
+most of the template's pairs, each of them at its own place, however often some of them repeat.
 """
 
 from __future__ import annotations
@@ -68,24 +69,18 @@ def license_places(docs: DataFrame) -> DataFrame:
     hits = grams.join(F.broadcast(templates(docs.sparkSession)), "gram", "left").where(
         "next is null or (word = t_word and next = t_next)")
     diagonals = hits.groupBy("doc_id", "row", "n_words", "template", "label", "exact", "pairs",
-                             (F.col("pos") - F.col("at")).alias("start")).agg(F.count("template").alias("votes"))
-    diagonals = diagonals.withColumn("place", F.when(F.expr("exact and votes = pairs"), F.col("start")))
-    order = Window.partitionBy("row", "template").orderBy("start")
-    merged = diagonals.withColumn("opens", F.coalesce(
-        F.col("start") - F.lag("start").over(order) > MAX_SHIFT, F.lit(True)).cast("int"))
-    merged = merged.withColumn("span", F.sum("opens").over(order))
-    spans = merged.groupBy("doc_id", "row", "n_words", "template", "label", "exact", "pairs", "span").agg(
-        F.sum("votes").alias("votes"), F.count("place").alias("places"),
-        F.min("place").alias("first"), F.max("place").alias("last"))
-    share = F.when(F.col("votes") < F.col("pairs"), F.col("votes") / F.col("pairs")).when(F.col("votes") > 0, 1.0)
-    found = F.when(F.col("exact"), F.col("places") > 0).otherwise(share >= MIN_SHARE)
+                             (F.col("pos") - F.col("at")).alias("start")).agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("met"))
+    diagonals = diagonals.withColumn("place", F.when(F.expr("exact and bit_count(met) = pairs"), F.col("start")))
+    near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(0, MAX_SHIFT)
+    spans = diagonals.withColumn("share", F.bit_count(F.bit_or("met").over(near)) / F.col("pairs"))
+    found = F.when(F.col("exact"), F.col("place").isNotNull()).otherwise(F.col("share") >= MIN_SHARE)
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     return spans.groupBy("row", "doc_id", "n_words").agg(
-        F.sum("places").cast("long").alias("n_base"), F.min("first").cast("long").alias("first_word"),
-        F.max("last").cast("long").alias("last_word"),
-        joined(F.collect_set(F.when(F.col("places") > 0, F.col("label")))).alias("base_labels"),
+        F.count("place").alias("n_base"), F.min("place").cast("long").alias("first_word"),
+        F.max("place").cast("long").alias("last_word"),
+        joined(F.collect_set(F.when(F.col("place").isNotNull(), F.col("label")))).alias("base_labels"),
         joined(F.collect_set(F.when(found, F.col("label")))).alias("labels"),
-        F.coalesce(F.max(F.when(found, share)), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,14 @@ def test_exact_names_equal_a_plain_scan(spark):
     assert got == {i: plain(t) for i, t in texts.items()}
 
 
+def test_repeated_words_are_no_notice(spark):
+    texts = ["4.0 " * 9, "2.0 " * 9, "public license " * 9, "gnu general version license public " * 5,
+             "4.0 " * 9 + "under the license, cc by, licensed under cc by sa 4.0", "by " * 70_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in license_places(docs).collect()}
+    assert got == {i: ("cc-by-sa", 1.0) if i == 4 else ("", 0.0) for i in range(len(texts))}
+
+
 def test_notices_with_small_changes(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     texts = [grant, grant.replace("any person", "any other person"), grant[:30], "Licensed under CC BY-NC 4.0.",
