@@ -1,16 +1,20 @@
-"""Document fingerprints: a tree of clauses, paragraphs and sections under a hash of the whole text.
+"""Document fingerprints: a hash tree of clauses, paragraphs and sections.
 
-Leaves are clauses (text up to a punctuation mark), which form paragraphs (lines) and sections (split at blank lines).
-White space counts: it belongs to the clause behind it, and blank lines to the first clause of their section.  Equal
-roots mean equal texts, and comparing two trees from the root down leads to the branches that an edit touched.
+A leaf is a clause (text up to a punctuation mark).  The clauses' hashes make up the hash of their paragraph (a line),
+paragraphs that of their section (up to a blank line), and sections the root.  White space counts: it belongs to the
+clause behind it, and blank lines to the first clause of their section.  All hashes have 128 bits, so equal roots mean
+equal texts.  An edit changes only the hashes on its path, so comparing two trees from the root down leads to it.
 
-A fingerprint is written ``root:leaves``: the root as 32 hex digits, then 8 hex digits per leaf.  Leaves are joined by
-``-`` inside a paragraph, paragraphs by ``,`` and sections by ``;``.  Leaves are short, as they only locate edits; the
-root is taken from the text itself.
+A fingerprint is written ``root:branches:leaves``, the root as 32 hex digits.  Branches and leaves only locate edits and
+are written shortened.  ``branches`` has, for each section, 16 digits of its own hash and of those of its paragraphs,
+joined by ``,``.  ``leaves`` has 8 digits per clause, joined by ``-`` inside a paragraph, and paragraphs by ``,``.
+Sections are joined by ``;`` in both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,17 +25,33 @@ from frisk.sources.tables import read_table
 SECTION, PARAGRAPH, LEAF = "\\n((?:[ \\t]*\\n)+)", "\\n", "(?<=[.,;:!?])(?=[ \\t])"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def merkle_fingerprint(text: Column) -> Column:
     """Fingerprint of a text column; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     blank = F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit(SECTION), F.lit(1)))  # before each section
-    written = lambda leaf: F.right(F.lpad(F.lower(F.hex(F.xxhash64(leaf))), 16, "0"), F.lit(8))
-    clauses = lambda paragraph, before: F.array_join(F.transform(F.split(paragraph, LEAF), lambda leaf, i: written(
-        F.when(i == 0, F.concat(before, leaf)).otherwise(leaf))), "-")
-    paragraphs = lambda section, before: F.array_join(F.transform(F.split(section, PARAGRAPH), lambda p, i: clauses(
-        p, F.when(i == 0, before).otherwise(""))), ",")
-    leaves = F.array_join(F.zip_with(F.split(text, SECTION), blank, paragraphs), ";")
-    return F.concat_ws(":", F.left(F.sha2(text, 256), F.lit(32)), leaves)
+    digest = lambda data: F.left(F.sha2(data, 256), F.lit(32))
+    parent = lambda hashes: digest(F.array_join(hashes, ""))
+    short = lambda hashes, digits: F.transform(hashes, lambda h: F.left(h, F.lit(digits)))
+
+    def paragraph(written: Column, before: Column) -> Column:
+        clauses = F.transform(F.split(written, LEAF), lambda leaf, i: digest(
+            F.when(i == 0, F.concat(before, leaf)).otherwise(leaf)))
+        return _bound(clauses, lambda h: F.struct(parent(h).alias("hash"), F.array_join(short(h, 8), "-").alias("leaves")))
+
+    def section(written: Column, before: Column) -> Column:
+        lines = F.transform(F.split(written, PARAGRAPH), lambda p, i: paragraph(p, F.when(i == 0, before).otherwise("")))
+        return _bound(lines, lambda p: F.struct(
+            parent(p["hash"]).alias("hash"), F.array_join(short(p["hash"], 16), ",").alias("paragraphs"),
+            F.array_join(p["leaves"], ",").alias("leaves")))
+
+    branch = lambda s: F.concat_ws(",", F.left(s["hash"], F.lit(16)), s["paragraphs"])
+    return _bound(F.zip_with(F.split(text, SECTION), blank, section), lambda s: F.concat_ws(
+        ":", parent(s["hash"]), F.array_join(F.transform(s, branch), ";"), F.array_join(s["leaves"], ";")))
 
 
 def merkle_root(fingerprint: Column) -> Column:
@@ -49,18 +69,22 @@ def likeness(a: Column, b: Column) -> Column:
 def edited_branches(a: Column, b: Column) -> Column:
     """Where two fingerprints differ: (section, paragraph), from 0, for each paragraph whose hashes are not equal.
 
-    Paragraphs are compared place by place, and only in sections that differ.
+    The trees are compared from the root down and place by place; branches with equal hashes are not entered.
     """
-    parts = [F.split(F.substring_index(f, ":", -1), ";") for f in (a, b)]
+    parts = [F.split(F.split_part(f, F.lit(":"), F.lit(2)), ";") for f in (a, b)]
     places = lambda x, y: F.sequence(F.lit(0), F.greatest(F.size(x), F.size(y)) - 1)
     differs = lambda x, y, i: ~F.get(x, i).eqNullSafe(F.get(y, i))
 
     def in_section(i: Column) -> Column:
         x, y = (F.split(F.coalesce(F.get(p, i), F.lit("")), ",") for p in parts)
+        x, y = (F.slice(p, 2, F.greatest(F.size(p), F.lit(1))) for p in (x, y))
         return F.transform(F.filter(places(x, y), lambda j: differs(x, y, j)),
                            lambda j: F.struct(i.alias("section"), j.alias("paragraph")))
 
-    return F.flatten(F.transform(F.filter(places(*parts), lambda i: differs(*parts, i)), in_section))
+    # A section counts as different where its own hash, the first of its branch, is.
+    tops = [F.transform(p, lambda s: F.substring_index(s, ",", 1)) for p in parts]
+    found = F.flatten(F.transform(F.filter(places(*parts), lambda i: differs(*tops, i)), in_section))
+    return F.when(merkle_root(a) == merkle_root(b), F.slice(found, 1, 0)).otherwise(found)
 
 
 def with_next(docs: DataFrame, columns: list[str], order: str = "doc_id") -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -21,6 +23,38 @@ def test_edits_are_located(spark):
     assert [round(r["near"], 3) for r in got] == [1.0, 0.8, round(10 / 11, 3), 1.0, 0.0]
 
 
+def plain_tree(text):
+    """Hashes of the root, of the sections and of their paragraphs, by a loop over the text."""
+    digest = lambda data: hashlib.sha256(data.encode()).hexdigest()[:32]
+    parts = re.split(r"\n((?:[ \t]*\n)+)", text)
+    sections, tops = [], []
+    for written, blank in zip(parts[::2], ["", *parts[1::2]]):
+        lines = []
+        for i, line in enumerate(written.split("\n")):
+            clauses = re.split(r"(?<=[.,;:!?])(?=[ \t])", line)
+            clauses[0] = (blank if i == 0 else "") + clauses[0]
+            lines.append(digest("".join(map(digest, clauses))))
+        tops.append(digest("".join(lines)))
+        sections.append(lines)
+    return digest("".join(tops)), [[top, *lines] for top, lines in zip(tops, sections)]
+
+
+def test_trees_equal_a_plain_tree(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(["a", "Bc", ". ", ", ", "\n", "\n\n", "\n \t\n", " ", "é"], k=rng.randrange(40))) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", merkle_fingerprint(F.col("text")).alias("f"))
+    for i, written in df.collect():
+        root, sections = plain_tree(texts[i])
+        assert written.split(":")[:2] == [root, ";".join(",".join(h[:16] for h in s) for s in sections)]
+
+
+def test_an_edit_changes_only_its_path(spark):
+    text = "One, two.\nThree.\n\nFour; five.\nSix.\n\nSeven."
+    df = spark.createDataFrame([(text,), (text.replace("five", "5"),)], "text string").select(merkle_fingerprint(F.col("text")))
+    a, b = ([s.split(",") for s in r[0].split(":")[1].split(";")] for r in df.collect())
+    assert [[x == y for x, y in zip(s, t)] for s, t in zip(a, b)] == [[True] * 3, [False, False, True], [True] * 2]
+
+
 def test_white_space_counts(spark):
     rows = [("One. Two", "One.  Two"), ("One. Two", "One.\tTwo"), ("a\n\nb", "a\n\n\n\nb"), ("a\n \nb", "a\n\n b")]
     df = spark.createDataFrame(rows, "x string, y string").select(
