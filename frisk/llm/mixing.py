@@ -1,12 +1,13 @@
-"""Interleaving sources in the proportions of target weights, whatever the number of sources.
+"""Interleaving sources in the proportions of target weights by Pfair scheduling.
 
-Each source is cut into blocks of documents, and every block gets a slot.  Sources of equal weight take turns and form
-a lane.  Lanes are joined in pairs, lightest first, until one is left.  A pair deals its slots to its two members so
-that each has its share, rounded to the nearest whole number, at every point.  The slot of a block follows from its
-number within its source by one formula per pair, so slots are computed row by row and nothing is scheduled in turn.
+Each source is cut into blocks of documents.  A block gets a release time and a deadline from the source's weight, and
+each slot of the mixture goes to the released block with the earliest deadline.  While all sources last, each of them is
+then less than one block off its target at every point.
 
-A source is off its target by at most half a block for each pair above it, times its part in that pair; as pairs grow
-at least like Fibonacci numbers, that stays below two blocks at every point, and mostly below one.
+Sources of equal weight and size form a lane and take turns.  A lane is scheduled like one source, so the schedule is as
+long as the number of blocks, whatever the number of sources.  Very large corpora get larger blocks, which keeps the
+schedule at some hundred thousand slots.  It is made first, as it depends on sizes and weights only; documents then find
+their slots by a join.
 """
 
 from __future__ import annotations
@@ -22,54 +23,60 @@ from frisk.operators.ranking import global_row_number
 from frisk.sources.tables import read_table
 
 BLOCK_DOCS = 16
+MAX_BLOCKS = 1 << 18
 BUCKET_ROWS = 2000
-PAIR_SLOTS = 2 ** 30  # a pair's pattern repeats after so many slots; its square still fits a long
+TICKS = 1 << 20  # parts of a slot in which time is counted
 
 
-def lane_paths(weights: list[float]) -> list[list[tuple[int, int]]]:
-    """The pairs above each lane, from the lane upwards: (its member's slots of ``PAIR_SLOTS``, 1 if first else 0)."""
-    above: dict[int, tuple[int, int, int]] = {}
-    heap = [(w, i) for i, w in enumerate(weights)]
-    heapq.heapify(heap)
-    for pair in range(len(weights), 2 * len(weights) - 1):
-        (a, first), (b, second) = heapq.heappop(heap), heapq.heappop(heap)
-        share = min(max(1, round(PAIR_SLOTS * a / (a + b))), PAIR_SLOTS - 1)
-        above[first], above[second] = (pair, share, 1), (pair, PAIR_SLOTS - share, 0)
-        heapq.heappush(heap, (a + b, pair))
-    paths = []
-    for node in range(len(weights)):
-        paths.append([])
-        while node in above:
-            node, share, first = above[node]
-            paths[-1].append((share, first))
-    return paths
+def schedule(weights: list[float], blocks: list[int]) -> list[list[int]]:
+    """Slots of each task's ``blocks``, by earliest deadline among the released ones.
 
-
-def slot_of(block: Column, path: Column) -> Column:
-    """Slot of a lane's block: its place among the slots of each pair in turn, in whole numbers throughout."""
-    div = lambda a, b: F.call_function("div", a, b)
-
-    def up(k: Column, pair: Column) -> Column:
-        share, first = pair["share"], pair["first"]
-        middle = (2 * (k % share) + 1) * F.lit(PAIR_SLOTS).cast("long")
-        return div(k, share) * PAIR_SLOTS + div(middle + first * (2 * share - 1), 2 * share) - first
-
-    return F.aggregate(path, block.cast("long"), up)
+    With shares ``w`` of the total weight, block ``k`` of a task is released at ``k / w`` and due at ``(k + 1) / w``.
+    Times are whole numbers throughout, so rounding moves no block.  Once a task's last block is due, the
+    others' time goes faster.
+    """
+    ratios = [w.as_integer_ratio() for w in map(float, weights)]
+    scale = max((low for _, low in ratios), default=1)  # powers of two
+    shares = [max(1, high * (scale // low)) for high, low in ratios]
+    whole = active = sum(shares)
+    slots: list[list[int]] = [[] for _ in weights]
+    waiting = [(0, i) for i, n in enumerate(blocks) if n]
+    ready: list[tuple[int, int]] = []
+    ends = sorted((n * whole * TICKS // share, share) for n, share in zip(blocks, shares))
+    now = ended = 0
+    for slot in range(sum(blocks)):
+        while ended < len(ends) and ends[ended][0] <= now:
+            active -= ends[ended][1]
+            ended += 1
+        now += TICKS * whole // max(1, active)
+        if not ready and waiting[0][0] >= now:
+            now = waiting[0][0] + 1
+        while waiting and waiting[0][0] < now:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * whole * TICKS // shares[i]), i))
+        i = heapq.heappop(ready)[1]
+        slots[i].append(slot)
+        if len(slots[i]) < blocks[i]:
+            heapq.heappush(waiting, (len(slots[i]) * whole * TICKS // shares[i], i))
+    return slots
 
 
 def mix_sources(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """``docs`` with ``block``, ``slot`` and ``position``; reading in order of ``position`` gives the mixture.
 
     ``weight`` is computed from ``source`` and its document ``count``; by default it is the root of the count, so that
-    small sources gain weight.  Rows without source form a source like any other.  No row is left out or repeated:
-    when a source has run out, its slots stay empty and the others go on in their proportions.  Within a source the
-    order is pseudo-random by ``doc_id``.  Positions are unique and rise, with gaps.
+    small sources gain weight.  Sources whose weight is null, infinite or not above 0 come last.  Rows without source
+    form a source like any other.  No row is left out or repeated, and when a source has run out, the others go on in
+    their proportions.  Within a source the order is pseudo-random by ``doc_id``.  Positions are unique and rise, with
+    gaps.  Where ``docs`` has columns of the three names already, the new ones get an underscore in front.
 
-    One row per distinct weight is collected.  Weights that follow from the count have few: n documents cannot form
-    more than the root of 2n sources of different sizes.
+    One row per lane is collected.  Weights that follow from the count have few lanes: n documents cannot form more
+    than the root of 2n sources of different sizes.
     """
+    names = [free_name(docs, c) for c in ("block", "slot", "position")]
     key, bucket, rank, n, before = (free_name(docs, c) for c in ("key", "bucket", "rank", "n", "before"))
-    buckets = max(1, docs.count() // BUCKET_ROWS)
+    rows = docs.count()
+    size, buckets = max(BLOCK_DOCS, -(-rows // MAX_BLOCKS)), max(1, rows // BUCKET_ROWS)
     order = F.xxhash64("doc_id")
     dealt = docs.withColumns({key: F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
                               bucket: F.pmod(F.xxhash64(F.lit("bucket"), order), F.lit(buckets))})
@@ -77,25 +84,37 @@ def mix_sources(docs: DataFrame, weight: Column | None = None) -> DataFrame:
 
     sources = sizes.groupBy(key).agg(F.sum(n).alias("count")).withColumn(
         "source", F.when(F.col(key) != "", F.substring(key, 2, 2 ** 31 - 1)))
-    sources = sources.select(key, (F.sqrt("count") if weight is None else weight).cast("double").alias("weight"))
-    sources = global_row_number(sources, [F.col("weight"), F.col(key)], "number")
-    lanes = sources.groupBy("weight").agg(F.count("*").alias("members"), F.min("number").alias("first")).collect()
-    paths = lane_paths([r["weight"] * r["members"] for r in lanes])
-    table = json.dumps([{**r.asDict(), "path": [{"share": s, "first": f} for s, f in p]} for r, p in zip(lanes, paths)])
-    lanes = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(table), (
-        "array<struct<weight:double,members:long,first:long,path:array<struct<share:long,first:long>>>>"))))
-    sources = sources.join(lanes, "weight").select(
-        key, F.struct("members", (F.col("number") - F.col("first")).alias("turn"), "path").alias("lane"))
+    wanted = (F.sqrt("count") if weight is None else weight).cast("double")
+    sources = sources.select(key, "count", F.when((wanted > 0) & (wanted < float("inf")), wanted).otherwise(0.0).alias("weight"))
+    sources = global_row_number(sources, [F.col("weight"), F.col("count"), F.col(key)], "number")
+    lanes = sources.groupBy("weight", "count").agg(F.count("*").alias("members"), F.min("number").alias("first"))
+    found = lanes.collect()
+    # Sources smaller than a block share one: several of them take a turn together.
+    together = [max(1, size // r["count"]) for r in found]
+    slots = schedule([r["weight"] * r["members"] for r in found],
+                     [-(-r["members"] // t) * -(-r["count"] // size) for r, t in zip(found, together)])
+    table = json.dumps([{"first": r["first"], "members": -(-r["members"] // t), "together": t, "slots": s}
+                        for r, t, s in zip(found, together, slots)])
+    made = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(table), (
+        "array<struct<first:long,members:long,together:long,slots:array<long>>>"))))
+    turns = made.select("first", F.posexplode("slots").alias("at", "slot"))
+    sources = sources.join(lanes.drop("members"), ["weight", "count"]).join(made.drop("slots"), "first")
+    turn = F.col("number") - F.col("first")
+    sources = sources.select(key, F.struct("first", "members", F.floor(turn / F.col("together")).alias("turn"), (
+        turn % F.col("together") * F.col("count")).alias("shift")).alias("lane"))
 
     sizes = sizes.withColumn(before, F.sum(n).over(Window.partitionBy(key).orderBy(bucket)) - F.col(n)).drop(n)
     sizes = sizes.join(sources.withColumnRenamed("lane", n), key)
     ranked = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(key, bucket).orderBy(order)) - 1)
     ranked = ranked.join(sizes, [key, bucket]).withColumn(rank, F.col(rank) + F.col(before))
-    ranked = ranked.withColumn("block", F.floor(F.col(rank) / BLOCK_DOCS))
-    lane = F.col(n)
-    placed = ranked.withColumn("slot", slot_of(F.col("block") * lane["members"] + lane["turn"], lane["path"]))
-    return placed.withColumn("position", F.col("slot") * BLOCK_DOCS + F.col(rank) % BLOCK_DOCS).select(
-        *docs.columns, "block", "slot", "position")
+    block, lane = F.floor(F.col(rank) / size), F.col(n)
+    # At most MAX_BLOCKS full slots and one more per source size, so the schedule is small enough to send to every task.
+    timed = ranked.withColumn(before, block * lane["members"] + lane["turn"]).join(F.broadcast(turns.select(
+        F.struct("first", "at", "slot").alias(bucket + "_turn"))), (F.col(bucket + "_turn.first") == lane["first"]) & (
+            F.col(bucket + "_turn.at") == F.col(before)))
+    slot = F.col(bucket + "_turn.slot")
+    return timed.select(*docs.columns, block.alias(names[0]), slot.alias(names[1]), (
+        slot * size + F.col(rank) % size + lane["shift"]).alias(names[2]))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +124,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` in the order of the mixture; the columns stay as they are."""
-    places = mix_sources(docs.select("doc_id", "source")).groupBy("doc_id").agg(F.min("position").alias("position"))
-    position = free_name(docs, "position")
-    places = places.select(F.col("doc_id").alias("_place_of"), F.col("position").alias(position))
-    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_place_of"))).orderBy(position).select(docs.columns)
+    of, position = free_name(docs, "place_of"), free_name(docs, "position")
+    places = mix_sources(docs.select("doc_id", "source")).groupBy(F.col("doc_id").alias(of)).agg(
+        F.min("position").alias(position))
+    return docs.join(places, F.col("doc_id").eqNullSafe(F.col(of))).orderBy(position).select(docs.columns)
