@@ -113,14 +113,32 @@ def fit_index(sample: np.ndarray, rows: int, min_cosine: float, recall: float, s
     return MultiIndex(index.halves, visits)
 
 
-def compare_block(probes: np.ndarray, p_rows: np.ndarray, members: np.ndarray, m_rows: np.ndarray,
-                  copies: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, partners of that probe in the block, smallest row it reaches in the block) for linked rows.
+@dataclass(frozen=True)
+class Side:
+    """Vectors of a block: their rows, for how many partners each counts, and the cells it visits, its own first."""
+
+    units: np.ndarray
+    rows: np.ndarray
+    copies: np.ndarray
+    cells: list[np.ndarray]
+
+
+def compare_block(probes: Side, members: Side, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, partners found for it in the block, smallest row it reaches in the block) for linked rows.
 
-    ``copies`` says for how many partners each member counts.
+    Probes count the members that they find.  A member counts a probe only where it does not visit the probe's own
+    cell itself, so each link counts once at either end, whichever of the two found it.
     """
-    linked = (probes @ members.T >= min_cosine) & (p_rows[:, None] != m_rows)
-    partners = linked @ copies
+    p_rows, m_rows = probes.rows, members.rows
+    linked = (probes.units @ members.units.T >= min_cosine) & (p_rows[:, None] != m_rows)
+    partners, others = linked @ members.copies, np.zeros(len(m_rows), np.int64)
+    if linked.any():
+        homes, met = np.array([c[0] for c in probes.cells]), np.flatnonzero(linked.any(axis=0))
+        visited = np.array([members.cells[m] for m in met])
+        for home in np.unique(homes[linked.any(axis=1)]):
+            unseen = met[~(visited == home).any(axis=1)]
+            at = np.flatnonzero(homes == home)
+            others[unseen] += probes.copies[at] @ linked[np.ix_(at, unseen)]
     p, m = np.flatnonzero(partners), np.flatnonzero(linked.any(axis=0))
     linked = linked[np.ix_(p, m)]
     p_low, m_low, top = p_rows[p].copy(), m_rows[m].copy(), np.iinfo(np.int64).max
@@ -130,7 +148,7 @@ def compare_block(probes: np.ndarray, p_rows: np.ndarray, members: np.ndarray, m
         if (new_p == p_low).all() and (new_m == m_low).all():
             break
         p_low, m_low = new_p, new_m
-    return (np.concatenate([p_rows[p], m_rows[m]]), np.concatenate([partners[p], np.zeros(len(m), np.int64)]),
+    return (np.concatenate([p_rows[p], m_rows[m]]), np.concatenate([partners[p], others[m]]),
             np.concatenate([p_low, m_low]))
 
 
@@ -168,8 +186,8 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
     kind = rows.schema["embedding"].dataType.simpleString()
     found = stored(distinct.select("row", "embedding", "copies").mapInPandas(
         visit, f"row long, embedding {kind}, copies long, cells array<long>"), "visits")
-    members = found.select("row", "embedding", "copies", F.get("cells", F.lit(0)).alias("cell"))
-    probes = found.select("row", "embedding", "copies", F.explode("cells").alias("cell"))
+    members = found.select("row", "embedding", "copies", "cells", F.get("cells", F.lit(0)).alias("cell"))
+    probes = found.select("row", "embedding", "copies", F.slice("cells", 1, 1).alias("cells"), F.explode("cells").alias("cell"))
     blocks = lambda side, name: side.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias(name))
     splits = blocks(members, "m_blocks").join(blocks(probes, "p_blocks"), "cell")
 
@@ -178,12 +196,13 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
         own_block = F.pmod(F.xxhash64("row"), F.col(f"{own}_blocks")).alias(f"{own}_block")
         return side.join(splits, "cell").select(
             "cell", own_block, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(
-                f"{other}_block"), "row", "embedding", "copies", F.lit(probe).alias("probe"))
+                f"{other}_block"), "row", "embedding", "copies", "cells", F.lit(probe).alias("probe"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        units, ids, probe = unit_rows(group["embedding"], dims)[0], group["row"].to_numpy(), group["probe"].to_numpy()
+        side = lambda rows: Side(unit_rows(rows["embedding"], dims)[0], rows["row"].to_numpy(), rows["copies"].to_numpy(),
+                                 rows["cells"].tolist())
         return pd.DataFrame(dict(zip(("row", "partners", "lowest"), compare_block(
-            units[probe], ids[probe], units[~probe], ids[~probe], group["copies"].to_numpy()[~probe], min_cosine))))
+            side(group[group["probe"]]), side(group[~group["probe"]]), min_cosine))))
 
     met = stored(dealt(members, "m", "p", False).unionByName(dealt(probes, "p", "m", True)).groupBy(
         "cell", "m_block", "p_block").applyInPandas(compare, "row long, partners long, lowest long"), "links")

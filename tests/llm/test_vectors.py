@@ -43,6 +43,19 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert (got["kept"] == (got["vec_id"] == got["component_id"])).all()
 
 
+def test_links_count_at_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 5)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 24))
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(1)[:, None] * x / (x ** 2).sum(1)[:, None]
+    aside *= (np.linalg.norm(x, axis=1) / np.linalg.norm(aside, axis=1))[:, None]
+    pairs = np.concatenate([x, 0.92 * x + (1 - 0.92 ** 2) ** 0.5 * aside])
+    df = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(pairs)], SCHEMA)
+    n = link_vectors(df, recall=0.6).toPandas().sort_values("vec_id")["n_links"].to_numpy()
+    assert (n[:1500] == n[1500:]).all() and 1000 < n[:1500].sum() < 1500
+
+
 def test_recall_of_the_visited_cells():
     x = clustered(6000, 32, 0.25, 2)
     unit, _ = unit_rows(pd.Series(list(x)), 32)
