@@ -21,20 +21,20 @@ def address_of(url: Column) -> Column:
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
-    """(entry, periods) per list entry from its dated ``changes`` (entry, category, changed_on, listed).
+    """(entry, category, periods) from dated ``changes`` (entry, category, changed_on, listed) of a list.
 
-    A period (valid_from, valid_to, category) runs from the day an entry was listed until its next change, or is
-    open.  Of several changes on one day a listing wins over a removal.  An entry has at most one change per day,
-    so its periods stay few however often changes are delivered.  Rows without entry or day are ignored.
+    A period (valid_from, valid_to) runs from the day an entry was listed under a category until its next change there,
+    or is open; taking it off one category leaves the others.  Of several changes on one day a listing wins over a
+    removal.  There is at most one change per day, so periods stay few however often changes are delivered.  Rows
+    without entry or day are ignored.
     """
-    daily = changes.select(address_of(F.col("entry")).alias("entry"), F.to_date("changed_on").alias("day"), "listed",
-                           "category").where("entry <> '' and day is not null and listed is not null")
-    daily = daily.groupBy("entry", "day").agg(F.max(F.struct("listed", "category")).alias("state"))
-    days = daily.groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("day", "state"))).alias("days"))
+    daily = changes.select(address_of(F.col("entry")).alias("entry"), "category", F.to_date("changed_on").alias("day"),
+                           "listed").where("entry <> '' and day is not null and listed is not null")
+    daily = daily.groupBy("entry", "category", "day").agg(F.max("listed").alias("listed"))
+    days = daily.groupBy("entry", "category").agg(F.sort_array(F.collect_list(F.struct("day", "listed"))).alias("days"))
     periods = F.transform("days", lambda d, i: F.struct(
-        d["day"].alias("valid_from"), F.get("days", i + 1)["day"].alias("valid_to"),
-        d["state"]["category"].alias("category"), d["state"]["listed"].alias("listed")))
-    return days.select("entry", F.filter(periods, lambda p: p["listed"]).alias("periods")).where(F.size("periods") > 0)
+        d["day"].alias("valid_from"), F.get("days", i + 1)["day"].alias("valid_to"), d["listed"].alias("listed")))
+    return days.select("entry", "category", F.filter(periods, lambda p: p["listed"]).alias("periods")).where(F.size("periods") > 0)
 
 
 def covering_entries(address: Column) -> Column:
@@ -51,15 +51,18 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     Each distinct address and day is looked up once.  Captures without URL or fetch time are not blocked.  Every row
     is returned, repeated ones too; ``entry``, ``category``, ``valid_from`` and ``valid_to`` are null if not blocked.
+    Of several categories the one listed last counts, and of those the last by name.  Where ``captures`` has columns of
+    these names already, the new ones get an underscore in front.
     """
-    address, day = free_name(captures, "address"), free_name(captures, "fetch_day")
+    address, day, hit = (free_name(captures, c) for c in ("address", "fetch_day", "hit"))
     keyed = captures.withColumns({address: address_of(F.col("url")), day: F.to_date("fetched_at")})
     wanted = keyed.select(F.col(address).alias("a"), F.col(day).alias("d")).where("a <> '' and d is not null").distinct()
     met = wanted.select("a", "d", F.explode(covering_entries(F.col("a"))).alias("entry")).join(
         validity_intervals(changes), "entry")
-    active = met.select("a", "d", "entry", F.explode(F.filter("periods", lambda p: (p["valid_from"] <= F.col("d")) & (
-        p["valid_to"].isNull() | (F.col("d") < p["valid_to"])))).alias("p"))
-    longest = active.groupBy("a", "d").agg(F.max(F.struct(F.length("entry"), "entry", "p")).alias("hit"))
-    found = keyed.join(longest, (F.col(address) == F.col("a")) & (F.col(day) == F.col("d")), "left")
-    return found.select(*captures.columns, F.col("hit").isNotNull().alias("blocked"), "hit.entry", "hit.p.category",
-                        "hit.p.valid_from", "hit.p.valid_to")
+    active = met.select("a", "d", "entry", "category", F.explode(F.filter("periods", lambda p: (
+        p["valid_from"] <= F.col("d")) & (p["valid_to"].isNull() | (F.col("d") < p["valid_to"])))).alias("p"))
+    longest = active.groupBy(F.col("a").alias(address), F.col("d").alias(day)).agg(F.max(F.struct(
+        F.length("entry"), "entry", "p.valid_from", "category", "p.valid_to")).alias(hit))
+    found = keyed.join(longest, [address, day], "left")
+    return found.select(*captures.columns, F.col(hit).isNotNull().alias(free_name(captures, "blocked")), *[
+        F.col(hit)[c].alias(free_name(captures, c)) for c in ("entry", "category", "valid_from", "valid_to")])

@@ -29,18 +29,19 @@ def test_captures_follow_the_list_of_their_day(spark):
                 for _ in range(300)]
     state = {}
     for entry, category, day, listed in changes:
-        state.setdefault(entry, {}).setdefault(day, []).append((listed, category))
+        days = state.setdefault((entry, category), {})
+        days[day] = days.get(day, False) or listed
 
     def blocking(url, when):
         host, _, path = url.split("//")[1].split("?")[0].partition("/")
         found = []
-        for entry, days in state.items():
+        for (entry, category), days in state.items():
             e_host, _, e_path = entry.partition("/")
             covers = (host == e_host and f"{path}/".startswith(f"{e_path}/")) if e_path else f".{host}".endswith(f".{e_host}")
             past = [d for d in days if d <= when.date()]
-            if covers and past and (last := max(days[max(past)]))[0]:
-                found.append((len(entry), entry, last[1]))
-        return max(found)[1:] if found else (None, None)
+            if covers and past and days[max(past)]:
+                found.append((len(entry), entry, max(past), category))
+        return max(found)[1::2] if found else (None, None)
 
     got = filter_captures(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(changes, CHANGES)).collect()
     assert len(got) == 300 and any(r.blocked for r in got) and not all(r.blocked for r in got)
@@ -49,6 +50,14 @@ def test_captures_follow_the_list_of_their_day(spark):
         assert not r.blocked or r.valid_from <= r.fetched_at.date() and (r.valid_to is None or r.fetched_at.date() < r.valid_to)
 
 
+def test_columns_with_the_same_names_stay(spark):
+    captures = spark.createDataFrame([("http://a.b", datetime(2024, 1, 2), "mine", 1, 2, 3)],
+                                     "url string, fetched_at timestamp, category string, a int, d int, hit int")
+    changes = spark.createDataFrame([("a.b", "ads", date(2024, 1, 1), True)], CHANGES)
+    assert filter_captures(captures, changes).drop("fetched_at", "valid_from", "valid_to").first().asDict() == {
+        "url": "http://a.b", "category": "mine", "a": 1, "d": 2, "hit": 3, "blocked": True, "entry": "a.b", "_category": "ads"}
+
+
 def test_odd_rows(spark):
     captures = spark.createDataFrame([(None, datetime(2024, 1, 1), "x"), ("http://a.b", None, None), ("", None, "x"),
                                       ("http://a.b/" + "c/" * 2000, datetime(2024, 1, 2), "x")] * 2, CAPTURES)
