@@ -120,12 +120,13 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chai
     """Fit the chain on at most ``SAMPLE_DOCS`` labelled documents, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category, in the order of the chain.  Without labelled documents,
-    or where all have the same label, a category is predicted by its share (0 without any).
+    or where all have the same label, a category is predicted by its share (0 without any).  Of rows that repeat a
+    ``doc_id``, one is used.
     """
     known = labels.where(" and ".join(f"{c} is not null" for c in ["doc_id", *categories])).select(
         "doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "labelled")
     chain = Chain(telling_grams(sample, categories), [])
 
     def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
