@@ -123,12 +123,14 @@ def asof_join_many(
     left_ts: str,
     views: Sequence[tuple[str, DataFrame, str, str, str, Sequence[str]]],
     bucket=day_bucket,
+    latest: bool = False,
 ) -> DataFrame:
     """As-of join of several views sharing one entity key, in a single union and window pass.
 
     ``views`` holds ``(prefix, df, key, ts, tiebreak_col, values)``; output columns are ``<prefix>__<value>``.
     Every view contributes its own struct column, and the window carries the last non-null struct of each view,
-    so an entity with many views costs one shuffle instead of one per view.
+    so an entity with many views costs one shuffle instead of one per view.  With ``latest``, a row without an earlier
+    row in a view gets the view's last one, whenever that was.
     """
     left_cols = left.columns
     structs = {}
@@ -172,6 +174,11 @@ def asof_join_many(
                                            *[f"_c{j}" for j in types])
     joined = local.join(carry, (local["_k"] == carry["_ck"]) & (local["_b"] == carry["_cb"]), "left")
     hits = {j: F.coalesce(F.col(f"_h{j}"), F.col(f"_c{j}")) for j in types}
+    if latest:
+        last = per_bucket.groupBy(F.col("_k").alias("_lk")).agg(*[
+            F.max_by(f"_f{j}", F.when(F.col(f"_f{j}").isNotNull(), F.col("_b"))).alias(f"_l{j}") for j in types])
+        joined = joined.join(last, joined["_k"] == last["_lk"], "left")
+        hits = {j: F.coalesce(hit, F.col(f"_l{j}")) for j, hit in hits.items()}
     result = joined.select("_left", *[hits[j].alias(f"_r{j}") for j in types])
     out = [F.col("_left")[c].alias(c) for c in left_cols]
     for i, (prefix, _df, _key, _ts, _tie, values) in enumerate(views):

@@ -31,7 +31,7 @@ def _hang(edges: DataFrame, larger: bool) -> DataFrame:
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every node of ``links``; the component is its smallest node.
 
-    ``a`` and ``b`` are long columns; direction, repeats and self-links do not matter, rows with a null are left
+    ``a`` and ``b`` are columns of one type that has an order, such as numbers or strings; direction, repeats and self-links do not matter, rows with a null are left
     out.  An empty table gives an empty result.  Runs jobs right away.
     """
     edges = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).select(

@@ -30,6 +30,7 @@ from frisk.plans import features as fe
 from frisk.plans import geo
 from frisk.plans import rules as ru
 from frisk.plans import training as tr
+from frisk.plans.serving import merge_request, missing_by_prefix
 from frisk.plans.store import _mark_success, _run_root, cached_path, feature_tables
 from frisk.session import cut_lineage, new_work_dir, stored, tune_planner
 from frisk.sources.tables import read_table
@@ -67,10 +68,12 @@ MI_BINS = 10
 # Training set
 
 
-def attach_features(rows: DataFrame, tables: dict[str, DataFrame], views: dict[str, DataFrame]) -> DataFrame:
+def attach_features(rows: DataFrame, tables: dict[str, DataFrame], views: dict[str, DataFrame],
+                    latest: bool = False) -> DataFrame:
     """Attach card flags and every feature view as of ``event_timestamp`` to rows keyed like the spine.
 
-    ``views`` are the written feature tables (see :func:`frisk.plans.store.feature_tables`).
+    ``views`` are the written feature tables (see :func:`frisk.plans.store.feature_tables`).  With ``latest``, a view
+    that has no row yet at that time gives its latest one, as an online store does.
     """
     checkouts, customers, charges = tables["checkouts"], tables["customers"], tables["charges"]
     intents, addresses = tables["payment_intents"], tables["addresses"]
@@ -87,19 +90,19 @@ def attach_features(rows: DataFrame, tables: dict[str, DataFrame], views: dict[s
          ["n_checkouts_7d", "n_expired_7d", "expired_ratio_7d", "n_distinct_categories_30d", "max_value_30d"]),
         ("geo", geo_rows, "email", "created", "checkout_id",
          [c for c in geo_rows.columns if c.startswith(("province_", "postal_", "checkout_", "is_"))]),
-    ])
+    ], latest=latest)
     out = cut_lineage(out)
     out = asof_join_many(out, "customer_id", "event_timestamp", [
         ("customer", views["customer_profile"], "customer_id", "created", "customer_id",
          ["n_emails_per_fiscal_code", "is_address_mismatch"]),
         ("customer", views["base_customers"], "customer_id", "created", "customer_id",
          [*MATCH_SCORE_COLUMNS, "high_end_count", "high_end_rate"]),
-    ])
+    ], latest=latest)
     out = cut_lineage(out)
     out = asof_join_many(out, "store_id", "event_timestamp", [
         ("store", views["store_stats"], "store_id", "created", "checkout_id",
          ["store_success_rate", "store_avg_value"]),
-    ])
+    ], latest=latest)
     flags = tr.missing_view_flags(rows, charges, intents, customers, addresses).withColumnRenamed(
         "checkout_id", "_mid")
     return out.join(flags, out["checkout_id"] == flags["_mid"], "left").drop("_mid")
@@ -433,6 +436,32 @@ def shadow_canary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(use_shadow, F.lit("shadow")).otherwise(F.lit("production")).alias("scored_by"))
 
 
+# Missing-view flags of a served row, and the columns they are read from.
+SERVED_VIEWS = {"charge_features": ("charge__",), "pi_features": ("pi__",)}
+
+
+def served_inputs(checkouts: DataFrame, tables: dict[str, DataFrame], views: dict[str, DataFrame]) -> DataFrame:
+    """One row per checkout of a known customer with all values that a model can ask for.
+
+    Feature views give their row as of the checkout, or without one their latest.  Values that came with the request
+    replace stored ones of the same name.  Flags tell which views have nothing at all.
+    """
+    customers, charges = tables["customers"], tables["charges"]
+    keys = ["checkout_id", "customer_id", "email", "store_id", "event_timestamp"]
+    spine = tr.build_spine_rows(checkouts.dropDuplicates(["id"]), customers).select(*keys)
+    served = attach_features(spine, tables, views, latest=True)
+    request = tr.request_features_of(tr.resolve_context(checkouts, customers, charges)[0])
+    both = {c: c for c in request.columns if c in served.columns and c != "checkout_id"}
+    merged = merge_request(served, request, overrides=both)
+    return apply_missing_policy(missing_by_prefix(merged.drop(*[f"{v}__missing" for v in SERVED_VIEWS]), SERVED_VIEWS))
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the production model receives for all checkouts, written to the shared folder."""
+    tables = load_tables(spark, data_dir)
+    return stored(served_inputs(tables["checkouts"], tables, feature_tables(spark, data_dir)), "model_inputs")
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Thresholds and decisions
 
@@ -473,11 +502,11 @@ def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_rows(spark: SparkSession, data_dir: str, checkouts: DataFrame | None = None,
-                  history: DataFrame | None = None) -> DataFrame:
+                  segs: DataFrame | None = None) -> DataFrame:
     """Decide checkouts: rule cascade first; the model scores only rows no rule blocks.
 
-    ``checkouts`` limits the decided rows (default: all); ``history`` is the checkout history used for the
-    customer segment (default: the checkouts table).
+    ``checkouts`` limits the decided rows (default: all); ``segs`` gives their customers' segments (default: by the
+    checkouts table).
     """
     tables = load_tables(spark, data_dir)
     all_checkouts = tables["checkouts"]
@@ -486,8 +515,7 @@ def decision_rows(spark: SparkSession, data_dir: str, checkouts: DataFrame | Non
     known = ru.known_checkouts(decided, tables["customers"])
     rules = ru.cascade(known, tables["blacklist"], tables["charges"], tables["customers"],
                        tables["payment_intents"])
-    segs = ru.segments(history if history is not None else all_checkouts)
-    segs = segs.select(F.col("checkout_id").alias("_sid"), "segment")
+    segs = (ru.segments(all_checkouts) if segs is None else segs).select(F.col("checkout_id").alias("_sid"), "segment")
     base = cut_lineage(rules.join(segs, rules["checkout_id"] == segs["_sid"]).drop("_sid"))
     unblocked = base.where(F.col("rule").isNull()).select(F.col("checkout_id").alias("id"))
     k = decided.dropDuplicates(["id"]).join(unblocked, "id", "left_semi")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,12 +138,13 @@ def build_all_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summary.join(all_counts, summary["table"] == all_counts["_t"]).drop("_t")
 
 
-def feature_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The written feature tables of ``data_dir`` (written on first use)."""
+def feature_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = (*FEATURE_KEYS, "base_customers", "base_addresses")
+                   ) -> dict[str, DataFrame]:
+    """The written base and feature tables of ``data_dir`` called ``names`` (each written on first use)."""
     root = f"{_run_root(spark, data_dir)}/features"
     builders = None
     out = {}
-    for name in (*FEATURE_KEYS, "base_customers", "base_addresses"):
+    for name in names:
         path, complete = cached_path(spark, f"{root}/{name}")
         if not complete:
             builders = builders or _builders(spark, data_dir)

@@ -112,16 +112,16 @@ def test_clean_exports_written_one_csv_per_file(spark):
     from frisk.sources.tables import read_table
 
     out = os.path.join(tempfile.mkdtemp(prefix="frisk-exports-"), "clean")
-    paths = write_clean_exports(spark, sf_dir("0.001"), out)
     lines = read_table(spark, sf_dir("0.001"), "export_lines")
+    write_clean_exports(lines, repair_lines(lines), out)
     kept = {r["file_name"]: r["n"] for r in repair_lines(lines).groupBy("file_name").count()
             .withColumnRenamed("count", "n").collect()}
     headers = {r["file_name"]: r["line"] for r in lines.where("line_no = 1").collect()}
     seen = set()
-    for path in paths:
+    for path in [out]:
         for folder in glob.glob(os.path.join(path, "file_name=*")):
             name = folder.split("file_name=", 1)[1]
-            files = glob.glob(os.path.join(folder, "*.csv"))
+            files = glob.glob(os.path.join(folder, "*.txt"))
             assert len(files) == 1
             with open(files[0]) as f:
                 body = f.read().splitlines()

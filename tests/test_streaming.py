@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
-from datetime import timedelta
+from collections import defaultdict
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import sf_dir
 from frisk.plans import features as fe
-from frisk.streaming import jobs
+from frisk.plans import rules
+from frisk.streaming import jobs, lateness
 
 
 def _rows(df):
@@ -116,3 +120,58 @@ def test_daily_stream_counts_every_row_once(spark):
         F.count(F.lit(1)).alias("n_charges"), F.count_if(F.col("status") == "failed").alias("n_failed"),
         F.count_distinct("email").alias("n_emails"))
     assert _rows(got) == _rows(expected)
+
+
+def test_late_checkouts_correct_earlier_segments(spark, tmp_path):
+    """Whatever the order of arrival, segments and thresholds end as if all checkouts had been known."""
+    rng = random.Random(4)
+    start = datetime(2024, 1, 1)
+    rows = [{"id": f"k{i}", "customer": rng.choice([None, "", *"abcdefgh"]), "created": start + timedelta(hours=rng.randrange(200)),
+             "status": rng.choice(["complete", "expired"]), "mode": rng.choice(["payment", "subscription", "setup"])} for i in range(120)]
+    rows += rows[:20]
+    checkouts = spark.createDataFrame([tuple(r.get(n) for n in jobs.CHECKOUTS_SCHEMA.names) for r in rows], jobs.CHECKOUTS_SCHEMA)
+
+    def decide(batch, segs):  # a stand-in for the rules and the model
+        blocked = F.pmod(F.hash("checkout_id"), F.lit(3)) == 0
+        return segs.select("checkout_id", "segment", F.when(blocked, "blacklist").alias("rule"), F.when(~blocked, 0.6).alias("score"),
+                           rules.threshold_for(F.col("segment")).alias("threshold"), F.lit("BLOCK").alias("decision"),
+                           F.when(~blocked, "model").alias("scored_by"))
+
+    expected = _rows(decide(None, rules.segments(checkouts)))
+    for seed in range(2):
+        land, out = f"{tmp_path}/land{seed}", f"{tmp_path}/out{seed}"
+        order = F.xxhash64(F.lit(seed), "id", "created")
+        for part in range(3):
+            checkouts.where(F.pmod(order, F.lit(3)) == part).coalesce(1).write.mode("append").parquet(land)
+            jobs.stream_decisions(spark, land, out, decide)
+        assert spark.read.parquet(f"{out}/corrections").count() > 0
+        assert _rows(jobs.current_decisions(spark, out)) == expected
+
+
+def test_late_rows_do_not_depend_on_batches(spark, tmp_path):
+    rng = random.Random(9)
+    start = datetime(2024, 2, 27)
+    rows = []
+    for i in range(400):
+        created = start + timedelta(seconds=rng.randrange(6 * 86_400))
+        arrived = created + timedelta(seconds=rng.choice([2, 2, 2, 86_400, 86_402, 4 * 86_400]))
+        rows.append((i, f"k{rng.randrange(300)}", created, arrived))
+    rows += [(400, "x", start + timedelta(days=1), start + timedelta(days=2)), (401, "y", start + timedelta(days=2), start + timedelta(days=2))]
+
+    firsts, expected = {}, defaultdict(list)
+    for row in sorted(rows, key=lambda r: (r[3], r[0])):
+        firsts.setdefault(row[1], row)
+    for _, _, created, arrived in firsts.values():
+        behind = (max(c for _, _, c, a in rows if a <= arrived) - created).total_seconds() / 3600
+        if behind > 24:
+            expected[arrived.date()].append(behind)
+    expected = {day: (len(b), pytest.approx(sum(b) / len(b)), pytest.approx(max(b))) for day, b in expected.items()}
+
+    df = spark.createDataFrame(rows, lateness.ARRIVALS_SCHEMA)
+    for n, split in enumerate([F.lit(0), F.floor(F.col("arrival_id") / 101), 3 - F.floor(F.col("arrival_id") / 101)]):
+        land, out = f"{tmp_path}/land{n}", f"{tmp_path}/out{n}"
+        for part in range(4 if n else 1):
+            df.where(split == part).coalesce(1).write.mode("append").parquet(land)
+            lateness.stream_late_rows(spark, land, out)
+        got = {r.arrival_day: tuple(r)[1:] for r in lateness.late_row_report(spark, out).collect()}
+        assert len(got) > 3 and got == expected
