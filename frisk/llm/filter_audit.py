@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frisk.session import stored
 from frisk.sources.tables import read_table
 
 MIN_WORDS = 200
@@ -94,6 +95,7 @@ def failed_sets(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = marked.groupBy("doc_id", *kind).agg(F.count("*").alias("n")).groupBy(*kind).agg(
         F.sum("n").alias("n"), F.coalesce(F.sum(F.when(named, F.col("n"))), F.lit(0)).alias("named"),
         F.min(F.when(named, F.struct("doc_id", "n"))).alias("first"))
+    texts = stored(texts, "texts")  # both sides of the join below start here, so texts are read once
     lowest = texts.groupBy(F.col("digest").alias("of")).agg(F.min("first.doc_id").alias("lowest"))
     texts = texts.join(lowest, F.col("digest") == F.col("of"))
     repeats = F.col("named") - F.when(F.col("first.doc_id") == F.col("lowest"), F.col("first.n")).otherwise(0)
