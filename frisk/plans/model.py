@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import numpy as np
@@ -53,6 +54,8 @@ BASELINE_FEATURES = (
 
 # Gradient-boosted trees: learning rate, trees, depth, rows per leaf, weight of positive rows.
 GBT_PARAMS = {"stepSize": 0.05, "maxIter": 300, "maxDepth": 10, "minInstancesPerNode": 30, "seed": 42}
+PATIENCE = 50  # rounds without gain on the validation split
+TASK_ROWS = 50_000  # training rows per task
 POSITIVE_WEIGHT = 3.0
 IMPUTE_VALUE = -1.0
 CANARY_PERCENT = 30
@@ -348,14 +351,13 @@ def selected_features(spark: SparkSession, data_dir: str) -> list[str]:
 # Classifier
 
 
-def model_pipeline(features: list[str]) -> Pipeline:
+def model_pipeline(features: list[str], rounds: int = GBT_PARAMS["maxIter"]) -> Pipeline:
     """Impute null features as -1, assemble, boost.  One artefact: imputation travels with the trees."""
     imputed = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {IMPUTE_VALUE}) AS `_imp_{c}`" for c in features)
     impute = SQLTransformer(statement=f"SELECT *, {imputed} FROM __THIS__")
     assemble = VectorAssembler(inputCols=[f"_imp_{c}" for c in features], outputCol="_features",
                                handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="_weight",
-                        validationIndicatorCol="_is_validation", **GBT_PARAMS)
+    gbt = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="_weight", **GBT_PARAMS | {"maxIter": rounds})
     return Pipeline(stages=[impute, assemble, gbt])
 
 
@@ -365,13 +367,41 @@ def require_columns(df: DataFrame, features: list[str]) -> None:
         raise ValueError(f"feature columns missing: {missing}")
 
 
+def best_round(losses: list[float], patience: int = PATIENCE) -> tuple[int, bool]:
+    """Number of the best round before ``patience`` rounds brought no gain, and whether that point was reached."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def fit_model(rows: DataFrame, features: list[str]) -> PipelineModel:
+    """Boost until the validation loss has not improved for ``PATIENCE`` rounds, and keep the rounds up to the best.
+
+    Boosting is repeatable, so the first rounds of a long run equal a shorter run: half of the rounds are tried first,
+    all of them only if those end before patience does.  Without validation rows all rounds are kept.
+    """
     require_columns(rows, features)
     data = rows.where(F.col("split").isin("train", "validation")).select(
-        *features, F.col("label").cast("double").alias("label"),
-        F.when(F.col("label") == 1, F.lit(POSITIVE_WEIGHT)).otherwise(F.lit(1.0)).alias("_weight"),
-        (F.col("split") == "validation").alias("_is_validation"))
-    return model_pipeline(features).fit(data)
+        *features, "split", F.col("label").cast("double").alias("label"),
+        F.when(F.col("label") == 1, F.lit(POSITIVE_WEIGHT)).otherwise(F.lit(1.0)).alias("_weight"))
+    data = data.repartition(max(1, data.count() // TASK_ROWS)).persist()
+    train, validation = data.where("split = 'train'"), data.where("split = 'validation'")
+    rounds = GBT_PARAMS["maxIter"]
+    chosen = rounds
+    if not validation.isEmpty():
+        for tried in (rounds // 2, rounds):
+            model = model_pipeline(features, tried).fit(train)
+            prepared = PipelineModel(model.stages[:-1]).transform(validation)
+            chosen, stopped = best_round(model.stages[-1].evaluateEachIteration(prepared))
+            if stopped:
+                break
+    model = model_pipeline(features, chosen).fit(train)
+    data.unpersist()
+    return model
 
 
 def profiles(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
@@ -399,9 +429,11 @@ def score_with(model: PipelineModel, rows: DataFrame, out: str = "score") -> Dat
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both profiles (saved) and report ROC AUC and step-wise AP on validation and test."""
     ts = materialised_training_set(spark, data_dir)
+    names = list(profiles(spark, data_dir))
+    with ThreadPoolExecutor() as pool:  # each tree waits for the one before, so one model alone leaves executors idle
+        models = dict(zip(names, pool.map(lambda name: trained_model(spark, data_dir, name), names)))
     frames = []
-    for profile in ("production", "shadow"):
-        model = trained_model(spark, data_dir, profile)
+    for profile, model in models.items():
         scored = score_with(model, ts.where(F.col("split").isin("validation", "test"))).select(
             "split", "score", "label")
         auc = roc_auc(scored, "score", "label", ["split"])

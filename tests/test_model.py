@@ -51,6 +51,29 @@ def test_variance_filter_reads_nulls_as_zero(spark):
     assert out == {"a": (0.0, False), "b": (0.0, False)}
 
 
+def test_patience_ends_boosting_at_the_best_round():
+    losses = [0.7, 0.6, 0.65, 0.5, *[0.55] * 49]
+    assert mo.best_round(losses) == (4, False)
+    assert mo.best_round([*losses, 0.55, 0.1]) == (4, True)
+    assert mo.best_round([*losses, 0.4, *[0.45] * 50]) == (54, True)
+    assert mo.best_round([1.0, 0.9, 0.8], patience=1) == (3, False)
+
+
+def test_served_rows_hold_every_feature_and_fall_back_to_the_latest(spark):
+    data = sf_dir("0.001")
+    rows = mo.model_inputs(spark, data)
+    mo.require_columns(rows, [*mo.SHADOW_FEATURES, *mo.BASELINE_FEATURES])
+    tables = mo.load_tables(spark, data)
+    known = tables["checkouts"].join(tables["customers"].select(F.col("id").alias("customer")), "customer").select("id").distinct()
+    assert rows.count() == rows.select("checkout_id").distinct().count() == known.count()
+    charged = tables["charges"].groupBy("email").agg(F.min("created").alias("first"), F.count_distinct("id").alias("total"))
+    early = rows.join(charged, "email").where("event_timestamp < first").select(
+        "charge__n_charges", "total", "charge_features__missing").collect()
+    assert early and all(r.charge__n_charges == r.total and r.charge_features__missing == 0 for r in early)
+    silent = rows.join(charged, "email", "left_anti").select("charge__n_charges", "charge_features__missing").distinct().collect()
+    assert [tuple(r) for r in silent] == [(None, 1)]
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     return mo.train_fraud_model(spark, sf_dir("0.01")).collect()
