@@ -55,14 +55,17 @@ def _unpivot_one_row(row: DataFrame, names: list[str], prefix_cols: dict[str, st
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Per column of one table: type, rows, columns, fully repeated rows and nulls.
 
-    One aggregation by all columns (nulls group together) gives the distinct rows with their multiplicities; rows,
-    distinct rows and per-column nulls are then summed from that grouped table, so the table is read once.
+    A row is known by 128 bits of hashes and by which of its columns are null, so only that is shuffled, never the row.
+    Distinct rows, all rows and the nulls of each column follow from the counts of these digests.
     """
     cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    marks = [sum(F.when(F.col(c).isNull(), 1 << i).otherwise(0).cast("long") for i, c in enumerate(cols[at:at + 60]))
+             for at in range(0, len(cols), 60)]
+    digest = {"_h": F.xxhash64(*cols), "_g": F.xxhash64(F.lit(1), *cols), **{f"_m{i}": m for i, m in enumerate(marks)}}
+    grouped = df.select(*[c.alias(n) for n, c in digest.items()]).groupBy(*digest).agg(F.count(F.lit(1)).alias("_cnt"))
+    is_null = lambda i: F.col(f"_m{i // 60}").bitwiseAND(F.lit(1 << i % 60)) != 0
     stats = grouped.agg(F.sum("_cnt").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
-                        *[F.sum(F.when(F.col(c).isNull(), F.col("_cnt")).otherwise(0)).alias(f"_null_{i}")
-                          for i, c in enumerate(cols)])
+                        *[F.sum(F.when(is_null(i), F.col("_cnt")).otherwise(0)).alias(f"_null_{i}") for i in range(len(cols))])
     structs = [F.struct(F.lit(c).alias("column_name"), F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
                         F.col(f"_null_{i}").alias("n_nulls")) for i, c in enumerate(cols)]
     long = stats.select(F.coalesce("_rows", F.lit(0)).alias("_rows"), "_distinct",
@@ -447,7 +450,7 @@ ONLINE_PATTERN = "(?i)(b2c|online|web)"
 def partner_group_counts(stores: DataFrame, checkouts: DataFrame) -> DataFrame:
     s = stores.select(F.trim("partner_name").alias("partner_group"),
                       F.when(F.col("partner_name").rlike(ONLINE_PATTERN), "online").otherwise("physical")
-                      .alias("channel"), "store_id").where(F.col("store_id").isNotNull()).distinct()
+                      .alias("channel"), "store_id").distinct()
     per_store = checkouts.where(F.col("store_id").isNotNull()).groupBy(F.col("store_id").alias("_sid")).agg(
         F.count(F.lit(1)).alias("_n"))
     j = s.join(per_store, s["store_id"] == per_store["_sid"], "left")
@@ -499,8 +502,7 @@ def iqr_outlier_counts(df: DataFrame, column: str) -> DataFrame:
     q = q.select("q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     q = q.withColumn("upper", F.col("q3") + 3 * F.col("iqr"))
     j = v.crossJoin(F.broadcast(q))
-    return j.groupBy("q1", "q3", "iqr", "upper").agg(
-        _long(F.count_if(F.col("v") > F.col("upper"))).alias("n_outliers"), _long(F.count(F.lit(1))).alias("n_values"))
+    return j.agg(*[F.max(c).alias(c) for c in q.columns], _long(F.count_if(F.col("v") > F.col("upper"))).alias("n_outliers"), _long(F.count(F.lit(1))).alias("n_values"))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -1150,7 +1152,7 @@ PARTNER_GROUPS_SQL = f"""
 WITH s AS (SELECT DISTINCT trim(partner_name) AS partner_group,
                   CASE WHEN regexp_matches(partner_name, '(?i)(b2c|online|web)') THEN 'online' ELSE 'physical' END
                     AS channel, store_id
-           FROM stores WHERE store_id IS NOT NULL),
+           FROM stores),
 k AS (SELECT store_id, count(*) AS n FROM {_UQ_CHECKOUTS} WHERE store_id IS NOT NULL GROUP BY store_id)
 SELECT partner_group, channel, CAST(count(DISTINCT s.store_id) AS BIGINT) AS n_stores,
        CAST(coalesce(sum(k.n), 0) AS BIGINT) AS n_checkouts, count(DISTINCT s.store_id) >= 5 AS is_major

@@ -50,18 +50,20 @@ def browse(checkouts: DataFrame, customers: DataFrame, charges: DataFrame, req:
         for c in ("email", "customer", "sku"):
             hit = hit | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
         j = j.where(hit)
-    cards = last_charge_per_intent(charges).select("_pi", "card_brand")
-    j = j.join(cards, j["payment_intent"] == cards["_pi"], "left")
     rows = j.select(F.col("id").alias("checkout_id"), "created", "customer", "email", "sku", "status", "mode",
-                    "category", "grade", "is_fraud", "card_brand")
+                    "category", "grade", "is_fraud", "payment_intent")
     total = rows.agg(F.count(F.lit(1)).alias("total"))
     desc = req.order.lower() == "desc"
     order = [F.col("created").desc(), F.col("checkout_id").desc()] if desc else [F.col("created").asc(),
                                                                                    F.col("checkout_id").asc()]
     page = rows.orderBy(*order).offset((req.page - 1) * req.size).limit(req.size)
+    # Only the charges of the page's own payment intents are looked at.
+    asked = page.select("payment_intent").distinct()
+    cards = last_charge_per_intent(charges.join(F.broadcast(asked), "payment_intent", "left_semi")).select("_pi", "card_brand")
+    page = page.join(F.broadcast(cards), F.col("payment_intent") == F.col("_pi"), "left").drop("payment_intent", "_pi")
     pages = F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(req.size))).cast("long")
-    return page.crossJoin(F.broadcast(total)).select(*rows.columns, F.col("total").cast("long").alias("total"),
-                                                     pages.alias("total_pages"))
+    return page.crossJoin(F.broadcast(total)).select(*page.columns, F.col("total").cast("long").alias("total"),
+                                                     pages.alias("total_pages")).orderBy(*order)
 
 
 def browse_checkouts(spark: SparkSession, data_dir: str, req: BrowseRequest | None = None) -> DataFrame:

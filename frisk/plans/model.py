@@ -513,8 +513,7 @@ def charge_segment_rows(spine: DataFrame, charges: DataFrame) -> DataFrame:
 
 def threshold_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_tables(spark, data_dir)
-    spine = tr.build_spine(tables["checkouts"], tables["customers"]).where(tr.in_split("event_timestamp",
-                                                                                         "validation"))
+    spine = tr.build_spine(tables["checkouts"].where(tr.in_split("created", "validation")), tables["customers"])
     rows = charge_segment_rows(spine, tables["charges"]).withColumn(
         "score", F.coalesce(F.col("outcome_risk_score") / 100.0, F.lit(0.0)))
     return best_grid_threshold(rows, "score", "label", ["segment"])
