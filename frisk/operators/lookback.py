@@ -1,25 +1,24 @@
-"""Look-back (sliding) window aggregates over "prior rows", in time linear in the rows of a key (after sorting).
+"""Look-back (sliding) window aggregates over "prior rows", put together from daily slices.
 
 Prior rows of a row at time ``t`` are the rows of the same key that come *earlier in the order*
 ``(ts, tiebreak...)`` and have ``ts >= t - window``: the lower edge is inclusive, rows at the same instant count
 when they sort earlier, and the row itself never counts.
 
-Spark aggregates a frame with two moving edges anew for every row.  All frames here only grow, so each row is added
-once:
+A window of some days reaches over three parts, and all aggregates here can be merged from them:
 
-* counts and sums are the total of all earlier rows minus the total of those older than the window;
-* maxima and distinct values cannot be subtracted.  Time is cut into buckets as long as the window, which then
-  reaches from a row back through its own bucket into the one before: the first part grows with time, and the
-  second grows when the rows are read from the latest to the earliest.
+* earlier rows of the row's own day, a frame that only grows;
+* the whole days in between, from a table with one row per key and day;
+* the end of the first day.  Each row asks for it with a mark at ``t - window``, and a frame that grows from the end of
+  that day backwards answers all marks of the day.
 
-Hot keys: a task holds one bucket of a key and, as read-only context, a copy of the bucket before.  The copy doubles
-the shuffled rows but bounds the size of a task whatever the skew.
+Hot keys: a task holds one day of a key, never a whole window, however skewed the keys are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,47 +40,63 @@ class Lookback:
     kind: str
     value: Column | None = None
 
+    @property
+    def x(self) -> Column:
+        return F.col(f"_x_{self.name}")
+
+    def aggregate(self, window) -> Column:
+        return AGGREGATES[self.kind](self.x).over(window)
+
+    def over_days(self, by_day: Column, window) -> Column:
+        """The aggregate of several days from those of each."""
+        if self.days == 1:
+            return F.lit(None)
+        merge = {"count": F.sum, "sum": F.sum, "max": F.max, "distinct": F.collect_list}[self.kind]
+        merged = merge(by_day).over(window.rangeBetween(1 - self.days, -1))
+        return F.array_distinct(F.flatten(merged)) if self.kind == "distinct" else merged
+
+    def merged(self, parts: list[Column]) -> Column:
+        if self.kind == "max":
+            return F.greatest(*parts)
+        if self.kind == "distinct":
+            return F.size(F.array_distinct(F.flatten(F.filter(F.array(*parts), lambda p: p.isNotNull())))).cast("long")
+        return reduce(Column.__add__, [F.coalesce(p, F.lit(0)) for p in parts])
+
+
+def _left_join(rows: DataFrame, found: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on columns of which some may be null; ``found`` has at most one row for each."""
+    found = found.withColumnsRenamed({c: f"_on_{c}" for c in on})
+    match = reduce(Column.__and__, [rows[c].eqNullSafe(found[f"_on_{c}"]) for c in on])
+    return rows.join(found, match, "left").drop(*[f"_on_{c}" for c in on])
+
 
 def positional_lookback(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
                         specs: Sequence[Lookback]) -> DataFrame:
-    """Add one column per spec with the aggregate over the prior rows of each row (see module doc).
-
-    Counts and sums of all lengths take one pass together with the longest window; maxima and distinct values of
-    shorter windows take one more pass for each length.
-    """
-    passes: dict[int, list[Lookback]] = {max(s.days for s in specs): []}
-    longest = next(iter(passes))
-    for s in specs:
-        passes.setdefault(longest if s.kind in ("count", "sum") else s.days, []).append(s)
-    for days, together in passes.items():
-        if together:
-            df = _one_pass(df, list(keys), ts, tiebreak, together, days * MICROS_PER_DAY)
-    return df
-
-
-def _one_pass(df: DataFrame, keys: list[str], ts: str, tiebreak: Sequence[str], specs: Sequence[Lookback],
-              width: int) -> DataFrame:
-    values = {f"_x_{s.name}": (s.value if s.value is not None else F.lit(1)) for s in specs}
-    base = df.withColumn("_t", micros(ts)).withColumns(values)
-    base = base.withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
-    own = base.withColumns({"_own": F.lit(True), "_until": F.col("_t")})
-    # A context row is a prior row of all rows up to one window after it.
-    context = base.withColumns({"_b": F.col("_b") + 1, "_own": F.lit(False), "_until": F.col("_t") + width})
-    rows = own.unionByName(context)
-
-    bucket = Window.partitionBy(*keys, "_b")
-    earlier = bucket.orderBy("_t", *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
-    still_inside = bucket.orderBy(F.col("_until").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    results: dict[str, Column] = {}
-    for s in specs:
-        aggregate, x = AGGREGATES[s.kind], F.col(f"_x_{s.name}")
-        if s.kind in ("count", "sum"):
-            older = bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, -s.days * MICROS_PER_DAY - 1)
-            total, expired = (F.coalesce(aggregate(x).over(w), F.lit(0)) for w in (earlier, older))
-            results[s.name] = total - expired
-        else:
-            here = aggregate(F.when(F.col("_own"), x)).over(earlier)
-            before = aggregate(F.when(~F.col("_own"), x)).over(still_inside)
-            results[s.name] = F.greatest(here, before) if s.kind == "max" else F.size(
-                F.array_union(here, before)).cast("long")
-    return rows.withColumns(results).where("_own").drop("_t", "_b", "_own", "_until", *values)
+    """Add one column per spec with the aggregate over the prior rows of each row (see module doc)."""
+    keys, tiebreak = list(keys), list(tiebreak)
+    base = df.withColumn("_t", micros(ts)).withColumns(
+        {f"_x_{s.name}": F.lit(1) if s.value is None else s.value for s in specs})
+    base = base.withColumn("_day", F.floor(F.col("_t") / F.lit(MICROS_PER_DAY)))
+    values = [f"_x_{s.name}" for s in specs]
+    day = Window.partitionBy(*keys, "_day")
+
+    own = day.orderBy("_t", *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    rows = base.withColumns({f"_own_{s.name}": s.aggregate(own) for s in specs})
+
+    days = base.groupBy(*keys, "_day").agg(*[AGGREGATES[s.kind](s.x).alias(f"_d_{s.name}") for s in specs])
+    calendar = Window.partitionBy(*keys).orderBy("_day")
+    between = days.select(*keys, "_day", *[
+        s.over_days(F.col(f"_d_{s.name}"), calendar).alias(f"_between_{s.name}") for s in specs])
+
+    marks = base.select(*keys, *tiebreak, "_t", "_day", F.explode(F.lit(sorted({s.days for s in specs}))).alias("_back"))
+    marks = marks.withColumns({"_t": F.col("_t") - F.col("_back") * MICROS_PER_DAY, "_day": F.col("_day") - F.col("_back")})
+    both = base.select(*keys, "_t", "_day", *values, F.lit(True).alias("_event")).unionByName(marks, allowMissingColumns=True)
+    since = day.orderBy(F.col("_t").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = both.withColumns({"_any": F.max("_event").over(since), **{f"_end_{s.name}": s.aggregate(since) for s in specs}})
+    answers = both.where("_back is not null and _any").withColumn("_t", F.col("_t") + F.col("_back") * MICROS_PER_DAY)
+    first_day = answers.groupBy(*keys, "_t", *tiebreak).agg(*[
+        F.max(F.when(F.col("_back") == s.days, F.col(f"_end_{s.name}"))).alias(f"_end_{s.name}") for s in specs])
+
+    joined = _left_join(_left_join(rows, between, [*keys, "_day"]), first_day, [*keys, "_t", *tiebreak])
+    return joined.select(*df.columns, *[s.merged([F.col(f"_{part}_{s.name}") for part in ("own", "between", "end")]).alias(s.name)
+                                        for s in specs])
