@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, sf_dir
-from frisk.plans import monitoring
+from frisk.plans import dunning, lookalikes, monitoring
 from frisk.plans.monitoring import BASELINE, OUTCOMES, drift_of, outcomes_by_month
 
 
@@ -43,3 +43,30 @@ def test_outcomes_of_every_month(spark):
         (1, "blacklist", 1, 1, 10.0), (3, "model", 1, 0, 0.0), (3, "approved", 2, 1, 12.0)}
     assert all(r[2:] == (0, 0, 0.0) for r in rows if not r.n_checkouts)
     assert outcomes_by_month(decisions.limit(0), checkouts, customers).count() == 0
+
+
+def test_served_values_stray_from_trained_ones(spark):
+    day = lambda n: datetime(2024, 1, n)
+    spine = spark.createDataFrame([("a", "s", day(2), 1), ("a", "S", day(9), 0), ("b", None, day(5), 0)],
+                                  "email string, store_id string, event_timestamp timestamp, label int")
+    charges = spark.createDataFrame([("c1", "a", day(1), 1), ("c2", "a", day(3), 2), ("c3", "a", day(3), 3), ("c4", "b", day(6), 5)],
+                                    "charge_id string, email string, created timestamp, n int")
+    stores = spark.createDataFrame([("k1", "s", day(1), 0.5)], "checkout_id string, store_id string, created timestamp, rate double")
+    values = monitoring.trained_and_served(spine, {"charge_stats": charges, "store_stats": stores})
+    assert {r.feature: tuple(r)[1:] for r in monitoring.skew_of(values).collect()} == {
+        "charge_stats__n": (3, 2, 2.0, pytest.approx(11 / 3), 0.0, 0.25), "store_stats__rate": (3, 0, 0.5, 0.5, None, None)}
+
+
+@pytest.mark.parametrize("report, sql", [
+    (dunning.dunning_history, dunning.DUNNING_HISTORY_SQL), (dunning.dunning_vintages, dunning.DUNNING_VINTAGES_SQL),
+    (lookalikes.blacklist_lookalikes, lookalikes.BLACKLIST_LOOKALIKES_SQL)])
+def test_reports_match_sql(spark, duck, report, sql):
+    assert_same(report(spark, sf_dir("0.01")), duck, sql)
+
+
+def test_lookalikes_of_blocked_emails(spark):
+    emails = ["bad@x.test", " BAD@x.test", "bat@x.test", "bd@x.test", "bbad@x.test", "bda@x.test", "", None, "é@x.test"]
+    customers = spark.createDataFrame([(str(i), e, 20.0) for i, e in enumerate(emails)], "id string, email string, dunning_days double")
+    blocked = spark.createDataFrame([("bad@x.test",), ("Bad@x.test ",), ("",), ("e@x.test",)], "email string")
+    got = {(r.customer_id, r.blocked_email, r.edits) for r in lookalikes.near_blocked(customers, blocked).collect()}
+    assert got == {("1", "bad@x.test", 0), *[(i, "bad@x.test", 1) for i in "234"], ("8", "e@x.test", 1)}
