@@ -59,7 +59,7 @@ def stream_late_rows(spark: SparkSession, source_dir: str, out_dir: str, files_p
         append = lambda df, name, *by: df.write.mode("append").partitionBy(*by).parquet(f"{out}/{name}")
         read = batch.sparkSession.read
         rows = cut_lineage(batch.where("arrived_at is not null").withColumn("arrival_day", F.to_date("arrived_at")))
-        append(rows, "deliveries", "arrival_day")
+        append(rows.hint("rebalance", "arrival_day"), "deliveries", "arrival_day")  # few files per day, busy days split
         append(rows.groupBy("arrival_day").agg(F.max("created").alias("latest")).withColumn("batch_id", F.lit(batch_id)), "days")
         stale = cut_lineage(stale_days(read.parquet(f"{out}/days"), batch_id))
         wanted = [r.arrival_day for r in stale.select("arrival_day").collect()]  # at most one per calendar day
