@@ -34,6 +34,7 @@ LOGIN = re.compile(r"[^\s/?#@<>\"']+@[^\s<>\"']*[^\s<>\"'.,;:!?)]")
 IBAN = re.compile(r"[ :=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 NUMBER = re.compile(r"(?: (?:number|no\.?|nr\.?))?[ :=#]{1,3}([0-9](?:[ -]?[0-9]){5,17})(?![A-Za-z0-9])")
 SECRET = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?([^\s\"',;]{6,})")
+TOKEN = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?([A-Za-z0-9_.~+/-]{16,}=*)")
 ACCESS_KEY = re.compile(r"([A-Z0-9]{16})(?![A-Za-z0-9])")
 CUE_GAP = 12
 
@@ -41,21 +42,27 @@ SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
 CUES = {
     "iban": IBAN, "account": NUMBER, "acct": NUMBER, "customer id": NUMBER, "ssn": NUMBER,
     "password": SECRET, "passwd": SECRET, "api_key": SECRET, "apikey": SECRET, "secret_key": SECRET,
-    "access_token": SECRET,
+    "access_token": SECRET, "secret": TOKEN, "token": TOKEN,
 }
+KEY_PREFIX = "AKIA"
+
+
+def folded(text: str) -> str:
+    """``text`` in lower case, every character at its old place (the dotted capital I alone would become two)."""
+    return text.replace("\u0130", "i").lower()
 
 
 @cache
 def automaton() -> ahocorasick.Automaton:
+    """Finds all cues in a lower-case text."""
     found = ahocorasick.Automaton()
     for sign in "@+0123456789":
         found.add_word(sign, (sign, None))
     for scheme in SCHEMES:
         found.add_word(scheme, ("login", None))
     for cue, parser in CUES.items():
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("account", parser))
-    found.add_word("AKIA", ("key", ACCESS_KEY))
+        found.add_word(cue, ("account", parser))
+    found.add_word(KEY_PREFIX.lower(), ("key", ACCESS_KEY))
     found.make_automaton()
     return found
 
@@ -97,7 +104,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             spans.append((kind, start, end))
             free[kind] = end
 
-    for last, (cue, parser) in automaton().iter(text):
+    for last, (cue, parser) in automaton().iter(folded(text)):
         if cue == "@":
             start = last
             while start > free["email"] and text[start - 1] in LOCAL_PART:
@@ -119,7 +126,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             # What a cue announces begins at most so many characters behind it; if that is taken, nothing is read.
             if last + CUE_GAP >= free["account"] and (found := parser.match(text, last + 1)):
                 start = last - 3 if cue == "key" else found.start(1)
-                if parser is not IBAN or iban_checks(found[1]):
+                if (cue != "key" or text[start:last + 1] == KEY_PREFIX) and (parser is not IBAN or iban_checks(found[1])):
                     add("account", start, found.end(1))
         else:
             if last >= free["card"]:
