@@ -21,7 +21,6 @@ from frisk.sources.tables import read_table
 
 GRAM_BYTES = 4
 BUCKETS = 1 << 16
-TARGET_DOCS = 20_000
 SEED = 7
 
 
@@ -33,14 +32,11 @@ def buckets(codes: np.ndarray) -> np.ndarray:
 def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
     """Log ratio of target to raw probability per bucket, with one added to every count.
 
-    Raw counts cover all ``docs``; target counts those whose ``doc_id`` is in ``target``, of which at most
-    ``TARGET_DOCS`` are used, chosen by a hash.  Each task sends one row per bucket, so the driver gets a table of
-    fixed size.
+    Raw counts cover all ``docs``; target counts all those whose ``doc_id`` is in ``target``.  Each task sends one row
+    per bucket, so the driver gets a table of fixed size.
     """
-    chosen = target.select("doc_id").where("doc_id is not null").distinct().orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS).withColumn("good", F.lit(1))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select(
-        "text", F.coalesce("good", F.lit(0)).alias("good"))
+    chosen = target.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(1))
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(0)).alias("good"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
