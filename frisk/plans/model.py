@@ -378,28 +378,43 @@ def best_round(losses: list[float], patience: int = PATIENCE) -> tuple[int, bool
     return best + 1, False
 
 
-def fit_model(rows: DataFrame, features: list[str]) -> PipelineModel:
-    """Boost until the validation loss has not improved for ``PATIENCE`` rounds, and keep the rounds up to the best.
-
-    Boosting is repeatable, so the first rounds of a long run equal a shorter run: half of the rounds are tried first,
-    all of them only if those end before patience does.  Without validation rows all rounds are kept.
-    """
+def weighted_rows(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Training and validation rows in as many partitions as their number needs, with the weight of their class."""
     require_columns(rows, features)
     data = rows.where(F.col("split").isin("train", "validation")).select(
         *features, "split", F.col("label").cast("double").alias("label"),
         F.when(F.col("label") == 1, F.lit(POSITIVE_WEIGHT)).otherwise(F.lit(1.0)).alias("_weight"))
-    data = data.repartition(max(1, data.count() // TASK_ROWS)).persist()
+    return data.repartition(max(1, data.count() // TASK_ROWS))
+
+
+def boost(data: DataFrame, features: list[str]) -> tuple[PipelineModel, int]:
+    """A boosted model and how many of its rounds count: those up to the best before ``PATIENCE`` rounds without gain.
+
+    Half of the rounds are tried first, all of them only if those end before patience does.  Without validation rows
+    all rounds count.
+    """
     train, validation = data.where("split = 'train'"), data.where("split = 'validation'")
     rounds = GBT_PARAMS["maxIter"]
-    chosen = rounds
-    if not validation.isEmpty():
-        for tried in (rounds // 2, rounds):
-            model = model_pipeline(features, tried).fit(train)
-            prepared = PipelineModel(model.stages[:-1]).transform(validation)
-            chosen, stopped = best_round(model.stages[-1].evaluateEachIteration(prepared))
-            if stopped:
-                break
-    model = model_pipeline(features, chosen).fit(train)
+    if validation.isEmpty():
+        return model_pipeline(features, rounds).fit(train), rounds
+    for tried in (rounds // 2, rounds):
+        model = model_pipeline(features, tried).fit(train)
+        prepared = PipelineModel(model.stages[:-1]).transform(validation)
+        chosen, stopped = best_round(model.stages[-1].evaluateEachIteration(prepared))
+        if stopped:
+            break
+    return model, chosen
+
+
+def fit_model(rows: DataFrame, features: list[str]) -> PipelineModel:
+    """A model of the rounds that count (see :func:`boost`).
+
+    Boosting is repeatable, so the first rounds of a long run equal a shorter run.
+    """
+    data = weighted_rows(rows, features).persist()
+    model, chosen = boost(data, features)
+    if chosen < len(model.stages[-1].treeWeights):
+        model = model_pipeline(features, chosen).fit(data.where("split = 'train'"))
     data.unpersist()
     return model
 
