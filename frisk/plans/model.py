@@ -387,17 +387,17 @@ def weighted_rows(rows: DataFrame, features: list[str]) -> DataFrame:
     return data.repartition(max(1, data.count() // TASK_ROWS))
 
 
-def boost(data: DataFrame, features: list[str]) -> tuple[PipelineModel, int]:
+def boost(data: DataFrame, features: list[str], first_try: int | None = None) -> tuple[PipelineModel, int]:
     """A boosted model and how many of its rounds count: those up to the best before ``PATIENCE`` rounds without gain.
 
-    Half of the rounds are tried first, all of them only if those end before patience does.  Without validation rows
-    all rounds count.
+    ``first_try`` rounds (by default half of them) are tried first, all of them only if those end before patience does.
+    Without validation rows all rounds count.
     """
     train, validation = data.where("split = 'train'"), data.where("split = 'validation'")
     rounds = GBT_PARAMS["maxIter"]
     if validation.isEmpty():
         return model_pipeline(features, rounds).fit(train), rounds
-    for tried in (rounds // 2, rounds):
+    for tried in sorted({first_try or rounds // 2, rounds}):
         model = model_pipeline(features, tried).fit(train)
         prepared = PipelineModel(model.stages[:-1]).transform(validation)
         chosen, stopped = best_round(model.stages[-1].evaluateEachIteration(prepared))
