@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frisk.session import cut_lineage
-from frisk.streaming.jobs import _run
+from frisk.streaming.jobs import run_available
 
 ARRIVALS_SCHEMA = "arrival_id long, checkout_id string, created timestamp, arrived_at timestamp"
 LIMIT = "INTERVAL 1 DAY"
@@ -68,7 +68,7 @@ def stream_late_rows(spark: SparkSession, source_dir: str, out_dir: str, files_p
         append(stale.select("arrival_day", F.lit(batch_id).alias("_version")), "verdicts")
 
     stream = spark.readStream.schema(ARRIVALS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/late_rows"))
+    run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoints/late_rows"))
 
 
 def late_row_report(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import sf_dir
 from frisk.plans import features as fe
 from frisk.plans import rules
-from frisk.streaming import jobs, lateness
+from frisk.streaming import jobs, lateness, snapshot
 
 
 def _rows(df):
@@ -45,13 +45,39 @@ def test_charge_stats_stream_resumes_and_repairs_late_rows(spark):
     jobs.stream_charge_stats(spark, land + "/arrivals-*", out, n_buckets=8)
     # Stop, then more files arrive: the rest of the table is re-delivered (copies) plus the late row.
     _stage(spark, charges.limit(50).unionByName(late), land, 2, 1)
-    paths = jobs.stream_charge_stats(spark, land + "/arrivals-*", out, n_buckets=8)
-    got = jobs.current_charge_stats(paths["features"], spark)
+    features = jobs.stream_charge_stats(spark, land + "/arrivals-*", out, n_buckets=8)
+    got = jobs.current_charge_stats(features, spark)
     expected = fe.running_charge_stats(charges.unionByName(late))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
-    snap = jobs.current_snapshot(paths["snapshot"], spark)
+    snapshot.stream_latest_stats(spark, land + "/arrivals-*", out)
     exp_snap = fe.latest_charge_stats(expected, None, None)
-    assert _rows(snap.select(*exp_snap.columns)) == _rows(exp_snap)
+    assert _rows(snapshot.latest_stats(spark, out).select(*exp_snap.columns)) == _rows(exp_snap)
+
+
+def test_snapshot_follows_every_batch(spark, tmp_path, monkeypatch):
+    """Late, repeated and missing emails over several generations; all charges are made up for the test."""
+    monkeypatch.setattr(snapshot, "COMPACT_EVERY", 2)
+    rng, start = random.Random(3), datetime(2024, 5, 1)
+    land, out, seen = f"{tmp_path}/land", f"{tmp_path}/out", {}
+    for batch in range(6):
+        rows = [{"id": f"c{batch}-{i}", "email": rng.choice(["a@x", "A@x", "b@x", "hot@x", "hot@x", "hot@x", None]),
+                 "created": start + timedelta(hours=rng.randrange(500)), "status": rng.choice(["failed", "succeeded"])}
+                for i in range(12 if batch != 3 else 0)]
+        rows += list(seen.values())[:4]
+        seen |= {r["id"]: r for r in rows}
+        spark.createDataFrame([tuple(r.get(n) for n in jobs.CHARGES_SCHEMA.names) for r in rows], jobs.CHARGES_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(land)
+        snapshot.stream_latest_stats(spark, land, out)
+        expected = {}
+        for email in {r["email"] for r in seen.values()} - {None}:
+            mine = [r for r in seen.values() if r["email"] == email]
+            failed = sum(r["status"] == "failed" for r in mine)
+            expected[email] = (max(r["created"] for r in mine), len(mine), failed, failed / len(mine))
+        assert {r.email: tuple(r)[1:] for r in snapshot.latest_stats(spark, out).collect()} == expected
+    assert sorted(os.listdir(f"{out}/tables")) == ["1", "2"]
+    # A batch that is replayed writes its rows a second time.
+    spark.read.parquet(f"{out}/changes/2").write.mode("append").parquet(f"{out}/changes/2")
+    assert {r.email: tuple(r)[1:] for r in snapshot.latest_stats(spark, out).collect()} == expected
 
 
 def test_ingest_drops_repeats_and_quarantines(spark):
