@@ -52,19 +52,24 @@ def _unpivot_one_row(row: DataFrame, names: list[str], prefix_cols: dict[str, st
 # Profiles
 
 
-def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Per column of one table: type, rows, columns, fully repeated rows and nulls.
+def row_digests(df: DataFrame) -> DataFrame:
+    """Distinct rows of a table as digests, with the count ``_cnt`` of each.
 
-    A row is known by 128 bits of hashes and by which of its columns are null, so only that is shuffled, never the row.
-    Distinct rows, all rows and the nulls of each column follow from the counts of these digests.
+    A row is known by 128 bits of hashes and by which of its columns are null (``_m0``, ``_m1``, ... for 60 columns each),
+    so only that is shuffled, never the row.
     """
     cols = df.columns
     marks = [sum(F.when(F.col(c).isNull(), 1 << i).otherwise(0).cast("long") for i, c in enumerate(cols[at:at + 60]))
              for at in range(0, len(cols), 60)]
     digest = {"_h": F.xxhash64(*cols), "_g": F.xxhash64(F.lit(1), *cols), **{f"_m{i}": m for i, m in enumerate(marks)}}
-    grouped = df.select(*[c.alias(n) for n, c in digest.items()]).groupBy(*digest).agg(F.count(F.lit(1)).alias("_cnt"))
+    return df.select(*[c.alias(n) for n, c in digest.items()]).groupBy(*digest).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def profile_table(name: str, df: DataFrame) -> DataFrame:
+    """Per column of one table: type, rows, columns, fully repeated rows and nulls, all from the rows' digests."""
+    cols = df.columns
     is_null = lambda i: F.col(f"_m{i // 60}").bitwiseAND(F.lit(1 << i % 60)) != 0
-    stats = grouped.agg(F.sum("_cnt").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+    stats = row_digests(df).agg(F.sum("_cnt").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
                         *[F.sum(F.when(is_null(i), F.col("_cnt")).otherwise(0)).alias(f"_null_{i}") for i in range(len(cols))])
     structs = [F.struct(F.lit(c).alias("column_name"), F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
                         F.col(f"_null_{i}").alias("n_nulls")) for i, c in enumerate(cols)]
@@ -240,10 +245,8 @@ def quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
         checks.append(counts.agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("n")).select(
             F.lit(f"unique:{t}.{k}").alias("check_name"), _long(F.coalesce(F.col("n"), F.lit(0))).alias("n_violations")))
     for t in SOURCE_TABLES:
-        df = tables[t]
-        n = df.agg(F.count(F.lit(1)).alias("r")).crossJoin(df.distinct().agg(F.count(F.lit(1)).alias("d")))
-        checks.append(n.select(F.lit(f"repeat:{t}").alias("check_name"),
-                               _long(F.col("r") - F.col("d")).alias("n_violations")))
+        repeated = row_digests(tables[t]).agg(F.coalesce(F.sum(F.col("_cnt") - 1), F.lit(0)).alias("n"))
+        checks.append(repeated.select(F.lit(f"repeat:{t}").alias("check_name"), _long(F.col("n")).alias("n_violations")))
     customers = tables["customers"]
     checks.append(_unpivot_one_row(
         customers.agg(*[F.count_if((F.col(c) < 0) | (F.col(c) > 1)).alias(c) for c in MATCH_SCORE_COLUMNS]),

@@ -26,6 +26,13 @@ def test_nulls_per_group(spark):
     }
 
 
+def test_table_profile(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (1, None), (None, 1), (1, 1), (1, 1)], "a int, b int")
+    got = {r.column_name: tuple(r)[2:] for r in audits.profile_table("pairs", rows).collect()}
+    assert got == {"a": ("int", 6, 2, 3, 1, pytest.approx(100 / 6)), "b": ("int", 6, 2, 3, 3, 50.0)}
+    assert [tuple(r)[3:] for r in audits.profile_table("none", rows.limit(0)).collect()] == [(0, 2, 0, 0, None)] * 2
+
+
 def test_history_report_leaves_out_first_timers_and_unknown_customers(spark):
     history = spark.createDataFrame(
         [("k1", "good", 2, 2, 0, 1.0), ("k2", "late", 4, 1, 3, 0.25), ("k3", "late", 0, 0, 0, None),
