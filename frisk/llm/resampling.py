@@ -34,9 +34,16 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
 
     Raw counts cover all ``docs``; target counts all those whose ``doc_id`` is in ``target``.  Each task sends one row
     per bucket, so the driver gets a table of fixed size.
+
+    The chosen ids are written as one bit each, 64 to a row.  That table's size is known when the join is planned: Spark
+    broadcasts it while it is small, and only beyond that are the texts shuffled.
     """
-    chosen = target.select("doc_id").where("doc_id is not null").distinct().withColumn("good", F.lit(1))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(0)).alias("good"))
+    block, bit = F.shiftright(F.col("doc_id").cast("long"), 6), F.col("doc_id").cast("long").bitwiseAND(63).cast("int")
+    chosen = stored(target.where("doc_id is not null").groupBy(block.alias("block")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")), "target")
+    in_block = F.call_function("shiftright", F.coalesce("bits", F.lit(0)), bit).bitwiseAND(1)
+    marked = docs.select("doc_id", "text").withColumn("block", block).join(chosen, "block", "left").select(
+        "text", F.coalesce(in_block, F.lit(0)).alias("good"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
