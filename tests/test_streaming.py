@@ -201,3 +201,12 @@ def test_late_rows_do_not_depend_on_batches(spark, tmp_path):
             lateness.stream_late_rows(spark, land, out)
         got = {r.arrival_day: tuple(r)[1:] for r in lateness.late_row_report(spark, out).collect()}
         assert len(got) > 3 and got == expected
+
+
+def test_a_batch_leaves_few_files_in_a_folder(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 16).withColumn("_bucket", (F.col("id") % 3).cast("int"))
+    jobs._append(rows, str(tmp_path / "log"))
+    written = spark.read.parquet(str(tmp_path / "log"))
+    assert _rows(written.select("id", "_bucket")) == _rows(rows)
+    files = written.groupBy("_bucket").agg(F.count_distinct("_metadata.file_path").alias("files")).collect()
+    assert len(files) == 3 and max(r.files for r in files) <= jobs.WRITERS
