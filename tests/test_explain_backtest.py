@@ -63,6 +63,21 @@ def test_first_rounds_score_like_a_shorter_model(spark, small_model):
         {r.checkout_id: 1 / (1 + np.exp(-2 * r.prediction)) for r in alone.collect()})
 
 
+def test_model_is_fitted_once_and_cut_to_its_best_rounds(spark, monkeypatch):
+    monkeypatch.setitem(mo.GBT_PARAMS, "maxIter", 6)
+    monkeypatch.setattr(mo, "best_round", lambda losses: (2, True))
+    fitted, pipeline = [], mo.model_pipeline
+    monkeypatch.setattr(mo, "model_pipeline", lambda features, rounds: fitted.append(rounds) or pipeline(features, rounds))
+    rng = np.random.default_rng(9)
+    made_up = [("validation" if i % 5 == 0 else "train", float(x), int(x + rng.normal() > 0)) for i, x in enumerate(rng.normal(size=800))]
+    rows = spark.createDataFrame([(str(i), *r) for i, r in enumerate(made_up)], "checkout_id string, split string, a double, label int")
+    model = mo.fit_model(rows, ["a"])
+    assert fitted == [6] and model.stages[-1].getNumTrees == 2
+    again = pipeline(["a"], 2).fit(mo.weighted_rows(rows, ["a"]).where("split = 'train'"))
+    scores = [{r.checkout_id: r.score for r in mo.score_with(m, rows).collect()} for m in (model, again)]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_quarters_need_five_months_of_history():
     first_days = lambda *span: [q.date() for q in bt.quarters_between(*span)]
     assert first_days("2023-08-01 00:00:00", "2024-04-01 00:00:00") == [date(2024, 1, 1), date(2024, 4, 1)]
