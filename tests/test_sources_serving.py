@@ -87,3 +87,13 @@ def test_cache_is_found_again_after_an_interrupted_write(spark, tmp_path):
     spark.range(3).write.parquet(sibling)
     found, complete = cached_path(spark, path)
     assert complete and spark.read.parquet(found).count() == 3
+
+
+def test_lookup_builds_only_the_tables_that_it_reads(spark, monkeypatch, tmp_path):
+    from compare import sf_dir
+    from frisk.plans import rules, store
+
+    monkeypatch.setattr(store, "_run_root", lambda *_: str(tmp_path))
+    monkeypatch.setattr(store.geo, "geo_time_table", None)
+    assert rules.serving_feature_lookup(spark, sf_dir("0.001")).count() > 0
+    assert {p.name for p in (tmp_path / "features").iterdir()} == {"charge_stats", "payment_intent_stats"}
