@@ -97,3 +97,14 @@ def test_lookup_builds_only_the_tables_that_it_reads(spark, monkeypatch, tmp_pat
     monkeypatch.setattr(store.geo, "geo_time_table", None)
     assert rules.serving_feature_lookup(spark, sf_dir("0.001")).count() > 0
     assert {p.name for p in (tmp_path / "features").iterdir()} == {"charge_stats", "payment_intent_stats"}
+
+
+def test_written_area_features_are_not_computed_again(spark, monkeypatch, tmp_path):
+    from compare import sf_dir
+    from frisk.plans import store
+
+    monkeypatch.setattr(store, "_run_root", lambda *_: str(tmp_path))
+    first = store.feature_tables(spark, sf_dir("0.001"), ("geo_time_features",))["geo_time_features"].count()
+    monkeypatch.setattr(store.geo, "geo_time_table", None)
+    both = store.feature_tables(spark, sf_dir("0.001"), ("geo_time_features", "store_stats"))
+    assert both["geo_time_features"].count() == first and both["store_stats"].count() > 0
