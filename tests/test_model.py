@@ -74,6 +74,13 @@ def test_served_rows_hold_every_feature_and_fall_back_to_the_latest(spark):
     assert [tuple(r) for r in silent] == [(None, 1)]
 
 
+def test_views_are_looked_up_without_the_other_columns(spark, monkeypatch):
+    moved, join = [], mo.asof_join_many
+    monkeypatch.setattr(mo, "asof_join_many", lambda rows, *rest, **more: moved.append(rows.columns) or join(rows, *rest, **more))
+    mo.build_training_set(spark, sf_dir("0.001"))
+    assert moved == [["_row", key, "event_timestamp"] for key in ("email", "customer_id", "store_id")]
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     return mo.train_fraud_model(spark, sf_dir("0.01")).collect()

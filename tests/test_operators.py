@@ -117,6 +117,14 @@ def test_asof_matches_brute_force_over_many_days(spark):
         assert many[i] == exp, i
 
 
+def test_asof_moves_the_views_into_buckets_once(spark):
+    f = spark.createDataFrame([("k", T0, "a", 1), ("k", T0 + timedelta(days=3), "b", 2)], "k string, ts timestamp, fid string, v int")
+    s = spark.createDataFrame([("s1", "k", T0 + timedelta(days=1)), ("s2", "k", T0 + timedelta(days=5))], "id string, k string, at timestamp")
+    out = asof_join_many(s, "k", "at", [("f", f, "k", "ts", "fid", ["v"])])
+    assert {r["id"]: r["f__v"] for r in out.collect()} == {"s1": 1, "s2": 2}
+    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ttl_hides_old_rows(spark):
     f = spark.createDataFrame([("k", T0, 1)], "k string, ts timestamp, v int")
     s = spark.createDataFrame([("near", "k", T0 + timedelta(days=30)), ("far", "k", T0 + timedelta(days=30, seconds=1))],
