@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from frisk.operators import asof
 from frisk.operators.asof import asof_join, asof_join_many, latest_per_key
 from frisk.operators.lookback import Lookback, positional_lookback
 from frisk.operators.metrics import GRID_N, average_precision, best_grid_threshold, grid_index, roc_auc
@@ -125,6 +126,25 @@ def test_asof_moves_the_views_into_buckets_once(spark):
     assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("latest", [False, True])
+def test_asof_cuts_only_frequent_keys_into_buckets(spark, monkeypatch, latest):
+    found, search = [], asof.frequent_keys
+    monkeypatch.setattr(asof, "frequent_keys", lambda rows, key: found.extend(search(rows, key, 0.2)) or found)
+    rng = random.Random(11)
+    some_key = lambda: "hot" if rng.random() < 0.5 else f"k{rng.randrange(40)}"
+    at = lambda: T0 + timedelta(days=rng.randrange(20), hours=rng.randrange(3))
+    feats, spine = [(some_key(), at(), i) for i in range(300)], [(f"s{i}", some_key(), at()) for i in range(200)]
+    f = spark.createDataFrame(feats, "k string, ts timestamp, v int")
+    s = spark.createDataFrame(spine, "id string, k string, at timestamp")
+    got = {r["id"]: r["f__v"] for r in asof_join_many(s, "k", "at", [("f", f, "k", "ts", "v", ["v"])], latest=latest).collect()}
+    assert "hot" in found and len(found) <= 5
+    last = lambda rows: max(rows, key=lambda x: x[1:])[2] if rows else None
+    for i, k, t in spine:
+        mine = [x for x in feats if x[0] == k]
+        before = last([x for x in mine if x[1] <= t])
+        assert got[i] == (last(mine) if latest and before is None else before), i
+
+
 def test_ttl_hides_old_rows(spark):
     f = spark.createDataFrame([("k", T0, 1)], "k string, ts timestamp, v int")
     s = spark.createDataFrame([("near", "k", T0 + timedelta(days=30)), ("far", "k", T0 + timedelta(days=30, seconds=1))],
