@@ -81,6 +81,23 @@ def test_views_are_looked_up_without_the_other_columns(spark, monkeypatch):
     assert moved == [["_row", key, "event_timestamp"] for key in ("email", "customer_id", "store_id")]
 
 
+def test_training_rows_flag_the_views_that_lack_a_row(spark):
+    data = sf_dir("0.001")
+    tables, rows = mo.load_tables(spark, data), mo.stored(mo.build_training_set(spark, data), "rows")
+    flags = mo.tr.missing_view_flags(rows, *[tables[t] for t in ("charges", "payment_intents", "customers", "addresses")])
+    assert rows.select("checkout_id", *mo.tr.INDICATORS).exceptAll(flags).isEmpty() and rows.count() == flags.count()
+    assert {"charge__n_charges", "customer__is_address_mismatch"} < set(rows.columns) and "address__known" not in rows.columns
+
+
+def test_training_rows_are_written_once(spark, monkeypatch):
+    names, write = [], mo.stored
+    monkeypatch.setattr(mo, "stored", lambda rows, name: names.append(name) or write(rows, name))
+    rows = mo.build_training_set(spark, sf_dir("0.001"))
+    assert names == ["asked"]  # only what is looked up; the caller writes the result
+    rare = rows.limit(10).withColumns({c: F.lit(int(c.startswith("pi"))) for c in mo.tr.INDICATORS})
+    assert [c for c in mo.telling_flags(rare).columns if c in mo.tr.INDICATORS] == ["pi_features__missing"]
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     return mo.train_fraud_model(spark, sf_dir("0.01")).collect()
