@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -136,7 +137,11 @@ def test_asof_cuts_only_frequent_keys_into_buckets(spark, monkeypatch, latest):
     feats, spine = [(some_key(), at(), i) for i in range(300)], [(f"s{i}", some_key(), at()) for i in range(200)]
     f = spark.createDataFrame(feats, "k string, ts timestamp, v int")
     s = spark.createDataFrame(spine, "id string, k string, at timestamp")
-    got = {r["id"]: r["f__v"] for r in asof_join_many(s, "k", "at", [("f", f, "k", "ts", "v", ["v"])], latest=latest).collect()}
+    out = asof_join_many(s, "k", "at", [("f", f, "k", "ts", "v", ["v"])], latest=latest)
+    got = {r["id"]: r["f__v"] for r in out.collect()}
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    moves = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(_k#\d+, _b#", line)]
+    assert sum("ReusedExchange" not in line for line in moves) == 1  # the views are shuffled once
     assert "hot" in found and len(found) <= 5
     last = lambda rows: max(rows, key=lambda x: x[1:])[2] if rows else None
     for i, k, t in spine:
