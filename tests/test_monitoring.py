@@ -57,6 +57,17 @@ def test_served_values_stray_from_trained_ones(spark):
         "charge_stats__n": (3, 2, 2.0, pytest.approx(11 / 3), 0.0, 0.25), "store_stats__rate": (3, 0, 0.5, 0.5, None, None)}
 
 
+def test_keys_are_looked_up_apart_from_each_other(spark, monkeypatch):
+    moved, join = [], monitoring.asof_join_many
+    monkeypatch.setattr(monitoring, "asof_join_many", lambda rows, *rest: moved.append(rows.columns) or join(rows, *rest))
+    spine = spark.createDataFrame([("a", "s", datetime(2024, 1, 2), 1)] * 2, "email string, store_id string, event_timestamp timestamp, label int")
+    charges = spark.createDataFrame([("c", "a", datetime(2024, 1, 1), 1)], "charge_id string, email string, created timestamp, n int")
+    stores = spark.createDataFrame([("k", "s", datetime(2024, 1, 1), 5)], "checkout_id string, store_id string, created timestamp, m int")
+    values = monitoring.trained_and_served(spine, {"charge_stats": charges, "store_stats": stores}).collect()
+    assert moved == [["_row", key, "event_timestamp"] for key in ("email", "store_id")]
+    assert sorted(map(tuple, values)) == [(1, "charge_stats__n", 1, 1)] * 2 + [(1, "store_stats__m", 5, 5)] * 2
+
+
 @pytest.mark.parametrize("report, sql", [
     (dunning.dunning_history, dunning.DUNNING_HISTORY_SQL), (dunning.dunning_vintages, dunning.DUNNING_VINTAGES_SQL),
     (lookalikes.blacklist_lookalikes, lookalikes.BLACKLIST_LOOKALIKES_SQL)])
